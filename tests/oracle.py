@@ -1,0 +1,65 @@
+"""Compare a Spark result with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime
+import math
+import os
+
+import duckdb
+import numpy as np
+import pandas as pd
+
+TABLES = ["review_records", "review_messages", "review_store", "lemmas", "lexicon", "spell_words", "stop_words"]
+
+
+def duckdb_frame(root: str, sql: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(root, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).fetchdf()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float) or isinstance(v, np.floating):
+        if math.isnan(v):
+            return None
+        return round(float(v), 6)
+    if isinstance(v, (np.integer,)):
+        return int(v)
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day).isoformat()
+    if v is pd.NaT:
+        return None
+    return v
+
+
+def _rows(records, columns):
+    out = []
+    for r in records:
+        out.append(tuple(_norm(r[c]) for c in columns))
+    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+
+
+def assert_same(spark_df, root: str, sql: str):
+    columns = spark_df.columns
+    got = _rows([row.asDict(recursive=True) for row in spark_df.collect()], columns)
+    expected_df = duckdb_frame(root, sql)
+    assert list(expected_df.columns) == columns, (list(expected_df.columns), columns)
+    expected = _rows(expected_df.astype(object).where(pd.notnull(expected_df), None).to_dict("records"), columns)
+    assert len(got) == len(expected), (len(got), len(expected))
+    for g, e in zip(got, expected):
+        assert g == e, (g, e)
