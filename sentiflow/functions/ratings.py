@@ -71,7 +71,7 @@ def review_date_parts(review_time: Column | str = "reviewTime") -> dict[str, Col
         "month": F.get(head, 0),
         "day": F.get(head, 1),
         "year": F.trim(F.get(by_comma, 1)),
-        "review_date": F.when(well_formed, F.try_to_date(rt, F.lit("M d, yyyy"))),
+        "review_date": F.when(well_formed, F.try_to_date(rt, "M d, yyyy")),
     }
 
 
