@@ -149,17 +149,18 @@ def product_sentiment_trend(df: DataFrame, k: int = 3, period: str = "month", pr
             .select(F.col("_period").alias(period), product, "reviews", *SENTIMENTS))
 
 
-def arrival_positions(df: DataFrame, order_col: str = "ingest_seq", name: str = "pos") -> DataFrame:
+def arrival_positions(df: DataFrame, order_col: str | list[str] = "ingest_seq", name: str = "pos") -> DataFrame:
     """Add the 0-based position of each row in ``order_col`` order, computed in parallel.
 
-    Rows are range-partitioned on the order column and sorted within each
+    Rows are range-partitioned on the order columns and sorted within each
     partition; a row's position is the number of rows in earlier partitions
     plus its index inside its own partition.  Only one small row per
     partition (its row count) is combined, so no single task sees the whole
-    table.  ``order_col`` must be unique.
+    table.  The order columns must be unique together.
     """
-    ranged = (df.repartitionByRange(order_col)
-              .sortWithinPartitions(order_col)
+    cols = [order_col] if isinstance(order_col, str) else list(order_col)
+    ranged = (df.repartitionByRange(*cols)
+              .sortWithinPartitions(*cols)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
