@@ -39,3 +39,14 @@ def word_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The four fixed word tables: lemmas, lexicon, spell_words, stop_words."""
     return {name: load_table(spark, root, name)
             for name in ("lemmas", "lexicon", "spell_words", "stop_words")}
+
+
+def stream_path(root: str, name: str) -> str:
+    """Path a file stream source can watch for table ``name``.
+
+    A streaming file source needs a folder or a glob; the one-character
+    class glob matches exactly ``<name>.parquet``, whether it is one file or
+    a folder of files.
+    """
+    path = table_path(root, name)
+    return f"{path[:-1]}[{path[-1]}]"
