@@ -12,15 +12,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Cleaning steps, applied in this order after lower-casing; each match is deleted.
-# (?d) lets "." cross "\r" but not "\n"; \p{Punct} is ASCII punctuation only;
-# the last pattern is a maximal run of Unicode word characters holding a digit.
+# (?d) lets "." cross "\r" but not "\n".  \p{Punct} is ASCII punctuation only; it
+# and "\n" are single characters, so one pass deletes both.  The last pattern
+# is a maximal run of Unicode word characters holding a decimal digit, written
+# possessively so each word is scanned once.
 CLEANING_PATTERNS = [
     r"(?d)\[.*?\]",
     r"(?U)https?://\S+|www\.\S+",
     r"(?d)<.*?>+",
-    r"\p{Punct}",
-    r"\n",
-    r"(?<![\p{L}\p{N}_])[\p{L}\p{N}_]*\p{Nd}[\p{L}\p{N}_]*",
+    r"[\p{Punct}\n]",
+    r"(?<![\p{L}\p{N}_])[\p{L}\p{N}_&&[^\p{Nd}]]*+\p{Nd}[\p{L}\p{N}_]*+",
 ]
 
 BLANK = r"(?U)^\s*$"

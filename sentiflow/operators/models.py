@@ -33,9 +33,9 @@ def classifier(name: str, features_col: str = "tfidf", label_col: str = "label_i
     if name == "naive_bayes":
         return NaiveBayes(modelType="multinomial", smoothing=1.0, **common)
     if name == "linear_svc":
-        return OneVsRest(classifier=LinearSVC(maxIter=100, regParam=0.1), **common)
+        return OneVsRest(classifier=LinearSVC(maxIter=100, regParam=0.1), parallelism=3, **common)
     if name == "gbt":
-        return OneVsRest(classifier=GBTClassifier(maxIter=10, maxDepth=5, seed=seed), **common)
+        return OneVsRest(classifier=GBTClassifier(maxIter=10, maxDepth=5, seed=seed), parallelism=3, **common)
     raise ValueError(f"unknown classifier {name!r}")
 
 

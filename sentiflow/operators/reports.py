@@ -227,18 +227,24 @@ def review_feed(df: DataFrame, cursor: int, keep: int = 10, order_col: str = "in
     """The live feed after poll ``cursor``: polls ``max(0, cursor-keep+1)..cursor``, latest in slot 1.
 
     Poll ``j`` shows the row at position ``j mod N`` of the arrival order, so
-    the feed wraps around.  ``N`` is a scalar subquery; the polls form a
-    frame of at most ``keep`` rows that is broadcast onto the positioned store.
+    the feed wraps around.  ``N`` comes from a count (Parquet answers it from
+    file footers).  Positions near the start are cut with a distributed top-k;
+    deeper ones use the parallel position index.  The polls form a frame of
+    at most ``keep`` rows, broadcast onto the positioned rows.
     """
     if cursor < 0:
         raise ValueError(f"cursor must be at least 0, got {cursor}")
     spark = df.sparkSession
-    polls = spark.range(max(0, cursor - keep + 1), cursor + 1).withColumnRenamed("id", "poll")
-    total = df.agg(F.count(F.lit(1))).scalar()
-    # An empty store gives a null position, which joins nothing.
-    wanted = polls.select("poll", F.pmod(F.col("poll"), F.nullif(total, F.lit(0))).alias("_pos"))
-    placed = arrival_positions(df, order_col, "_pos")
-    shown = placed.join(F.broadcast(wanted), "_pos")
+    n = df.count()
+    wanted = [(j, j % n) for j in range(max(0, cursor - keep + 1), cursor + 1)] if n else []
+    polls = spark.createDataFrame(wanted, "poll long, _pos long")
+    deepest = max((p for _, p in wanted), default=0)
+    if deepest < TOP_K_PAGE_LIMIT:
+        head = df.orderBy(order_col).limit(deepest + 1)
+        placed = head.withColumn("_pos", F.row_number().over(Window.orderBy(order_col)) - 1)
+    else:
+        placed = arrival_positions(df, order_col, "_pos").filter(F.col("_pos").isin(sorted({p for _, p in wanted})))
+    shown = placed.join(F.broadcast(polls), "_pos")
     return shown.select(
         (F.lit(cursor) - F.col("poll") + 1).cast("int").alias("slot"),
         display.or_na("asin").alias("asin"),

@@ -85,6 +85,16 @@ def _keyed(df: DataFrame, key: str | None) -> tuple[DataFrame, str]:
     return df.withColumn("_row_id", F.monotonically_increasing_id()), "_row_id"
 
 
+def _with_previous(tokens: Column) -> Column:
+    """Each token with the one and two tokens before it, as structs (w, p1, p2); linear in length."""
+    none = F.array(F.lit(None).cast("string"))
+    n = F.size(tokens)
+    p1 = F.concat(none, F.slice(tokens, 1, F.greatest(n - 1, F.lit(0))))
+    p2 = F.concat(none, none, F.slice(tokens, 1, F.greatest(n - 2, F.lit(0))))
+    zipped = F.arrays_zip(tokens.alias("w"), p1.alias("p1"), p2.alias("p2"))
+    return F.slice(zipped, 1, n)
+
+
 def lemmatize(df: DataFrame, lemmas: DataFrame, input_col: str = "words", output_col: str = "lemmatized",
               key: str | None = None) -> DataFrame:
     """Replace each token by its lemma (forms are unique), keep unknown tokens, then drop
@@ -115,10 +125,10 @@ def lexicon_polarity(df: DataFrame, lexicon: DataFrame, input_col: str = "proces
     word (and null or empty text) gives 0.0.
     """
     base, k = _keyed(df, key)
-    words = F.split(F.coalesce(F.col(input_col), F.lit("")), " ")
-    context = F.transform(words, lambda w, i: F.struct(w.alias("w"), F.get(words, i - 1).alias("p1"),
-                                                       F.get(words, i - 2).alias("p2")))
-    rows, others = _token_rows(base, k, context)
+    split = base.withColumn("_words", F.split(F.coalesce(F.col(input_col), F.lit("")), " "))
+    rows, others = _token_rows(split, k, _with_previous(F.col("_words")))
+    others = [c for c in others if c != "_words"]
+    rows = rows.withColumn("_carry", F.col("_carry").dropFields("_words")) if others else rows
     lex = lexicon.select("word", "score", "intensity")
     scored = small_side(lex.filter(F.col("score") != 0).select(F.col("word").alias("_w"),
                                                                F.col("score").alias("_score")))

@@ -82,3 +82,69 @@ def upsert_scored_reviews(spark: SparkSession, root: str, store_path: str | None
     current = store.read_store(spark, target).filter(F.col("msg_offset").isNotNull())
     return current.select("msg_partition", "msg_offset", "reviewerID", "asin", "reviewText", "overall",
                           "predicted_sentiment", "polarity")
+
+
+_NUMBER_SQL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+_DISTINCT_MESSAGES_SQL = """
+SELECT DISTINCT ON (msg_partition, msg_offset) * FROM review_messages
+"""
+
+PARSED_MESSAGES_SQL = f"""
+WITH m AS ({_DISTINCT_MESSAGES_SQL}),
+g AS (SELECT * FROM m WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT')
+SELECT msg_partition, msg_offset, msg_time,
+       json_extract_string(value, '$.reviewerID') AS reviewerID,
+       json_extract_string(value, '$.asin') AS asin,
+       json_extract_string(value, '$.reviewerName') AS reviewerName,
+       CASE WHEN json_type(value, '$.helpful') = 'VARCHAR' THEN json_extract_string(value, '$.helpful')
+            WHEN json_type(value, '$.helpful') = 'NULL' THEN NULL
+            ELSE CAST(json_extract(value, '$.helpful') AS VARCHAR) END AS helpful,
+       json_extract_string(value, '$.reviewText') AS reviewText,
+       CASE WHEN json_type(value, '$.overall') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'VARCHAR')
+                 AND regexp_full_match(trim(json_extract_string(value, '$.overall')), '{_NUMBER_SQL}')
+            THEN TRY_CAST(trim(json_extract_string(value, '$.overall')) AS DOUBLE) END AS overall,
+       json_extract_string(value, '$.summary') AS summary,
+       CASE WHEN json_type(value, '$.unixReviewTime') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract_string(value, '$.unixReviewTime') AS BIGINT) END AS unixReviewTime,
+       json_extract_string(value, '$.reviewTime') AS reviewTime
+FROM g
+"""
+
+PARSE_REVIEW_MESSAGES_SQL = PARSED_MESSAGES_SQL
+
+MALFORMED_MESSAGES_SQL = f"""
+WITH m AS ({_DISTINCT_MESSAGES_SQL})
+SELECT msg_partition, msg_offset, msg_time, msg_key, value,
+       CASE WHEN value IS NULL THEN 'null_value' ELSE 'not_json_object' END AS reason
+FROM m WHERE value IS NULL OR NOT json_valid(value) OR json_type(value) <> 'OBJECT'
+"""
+
+BULK_LOAD_REVIEWS_SQL = """
+SELECT DISTINCT ON (record_seq) record_seq, reviewerID, asin, reviewerName, helpful, reviewText, overall, summary,
+       unixReviewTime, reviewTime, CAST(NULL AS VARCHAR) AS predicted_sentiment, CAST(NULL AS DOUBLE) AS polarity
+FROM review_records
+"""
+
+INGEST_REVIEW_STREAM_SQL = f"""
+SELECT msg_partition, msg_offset, reviewerID, asin, reviewText, overall, unixReviewTime,
+       CAST(NULL AS VARCHAR) AS predicted_sentiment, CAST(NULL AS DOUBLE) AS polarity
+FROM ({PARSED_MESSAGES_SQL}) p
+"""
+
+
+def _upsert_sql() -> str:
+    from sentiflow.plans.review_text import _polarity_sql, _tokens_cte
+    cte = _tokens_cte(f"({PARSED_MESSAGES_SQL}) p", "coalesce(reviewText, '')", key="msg_partition, msg_offset",
+                      extra=", reviewerID, asin, reviewText AS body, overall")
+    return cte + f"""
+SELECT msg_partition, msg_offset, reviewerID, asin, body AS reviewText, overall,
+       CASE WHEN body IS NULL THEN NULL WHEN body = '' THEN 'unknown'
+            WHEN overall IS NULL THEN 'unknown' WHEN CAST(trunc(overall) AS INTEGER) = 3 THEN 'neutral'
+            WHEN CAST(trunc(overall) AS INTEGER) > 3 THEN 'positive' ELSE 'negative' END AS predicted_sentiment,
+       CASE WHEN body IS NULL THEN NULL ELSE {_polarity_sql('words')} END AS polarity
+FROM t, lx
+"""
+
+
+UPSERT_SCORED_REVIEWS_SQL = _upsert_sql()

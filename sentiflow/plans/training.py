@@ -70,7 +70,10 @@ class TrainingRun:
         self.featurizer = models.feature_pipeline(self.stop_words, lemmas).fit(train_rows)
         featurized = self.featurizer.transform(self.tagged).select(
             "record_seq", "label", index_column(self.labels).alias("label_index"), "split", "tfidf")
-        self.featurized = featurized.persist()
+        # Every model reads these rows many times: write them once to the shared checkpoint
+        # folder (cutting the text-pipeline lineage, so a lost executor costs a re-read, not a
+        # re-featurization) and keep a cached copy.
+        self.featurized = featurized.checkpoint().persist()
         self.train_balanced = sampling.oversample(
             self.featurized.filter(F.col("split") == "train"), "label", config.seed, config.balance,
             key=["record_seq"]).persist()

@@ -53,7 +53,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def write_batch(df: DataFrame, store: str, batch: str) -> None:
     """Replace the store's ``batch`` sub-folder with ``df`` (idempotent on retry)."""
-    conform(df).write.mode("overwrite").parquet(f"{store.rstrip('/')}/batch={batch}")
+    rows = conform(df).sortWithinPartitions("msg_partition", "msg_offset", "record_seq")
+    rows.write.mode("overwrite").parquet(f"{store.rstrip('/')}/batch={batch}")
 
 
 def read_versions(spark: SparkSession, store: str) -> DataFrame:

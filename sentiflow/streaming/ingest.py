@@ -64,6 +64,20 @@ def log_rows(scored: DataFrame) -> DataFrame:
         "reviewText", "predicted_sentiment", "polarity")
 
 
+def _position_filter(batch: DataFrame) -> F.Column:
+    """Stored rows that can collide with the batch: same topic partition, offset within its range.
+
+    The ranges are one row per topic partition; as a filter on the store scan
+    they prune files by their offset statistics instead of reading every key.
+    """
+    bounds = batch.groupBy("msg_partition").agg(F.min("msg_offset").alias("lo"),
+                                                F.max("msg_offset").alias("hi")).collect()
+    cond = F.lit(False)
+    for b in bounds:
+        cond = cond | ((F.col("msg_partition") == b["msg_partition"]) & F.col("msg_offset").between(b["lo"], b["hi"]))
+    return cond
+
+
 def batch_handler(store_path: str, rejects_path: str, checkpoint: str, scorer: Scorer | None = None,
                   log_path: str | None = None) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function that stores, scores and logs one micro-batch."""
@@ -77,8 +91,8 @@ def batch_handler(store_path: str, rejects_path: str, checkpoint: str, scorer: S
             messages.malformed_messages(distinct).write.mode("overwrite").parquet(f"{rejects_path}/batch={name}")
             parsed = messages.decode_reviews(distinct)
             known = (store.read_versions(spark, store_path)
-                     .filter(~F.col("batch").startswith(name))
-                     .select("msg_partition", "msg_offset").where(F.col("msg_offset").isNotNull()))
+                     .filter(~F.col("batch").startswith(name) & _position_filter(distinct))
+                     .select("msg_partition", "msg_offset"))
             new = parsed.join(known, messages.MESSAGE_KEY, "left_anti").persist()
             keyed = (new.withColumn("review_id", store.store_id("msg_partition", "msg_offset"))
                      .withColumn("ingest_seq", store.message_seq()))
