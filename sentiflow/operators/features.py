@@ -77,15 +77,17 @@ def fit_idf(df: DataFrame, input_col: str = "raw_features", output_col: str = "t
     return IDF(inputCol=input_col, outputCol=output_col, minDocFreq=0).fit(df)
 
 
-def idf_table(hashed: DataFrame, vec_col: str, num_features: int = BIGRAM_BUCKETS) -> DataFrame:
+def idf_table(hashed: DataFrame, vec_col: str, num_features: int = BIGRAM_BUCKETS,
+              documents: DataFrame | None = None) -> DataFrame:
     """(bucket, doc_freq, idf) for every bucket, computed as a distributed aggregation.
 
     Document frequencies are combined map-side into at most ``num_features``
     rows per task; the bucket range is bounded by ``num_features``, so it is
-    safe to broadcast.
+    safe to broadcast.  ``documents`` (one row per document, for example the
+    raw table) gives N cheaply; by default the hashed rows are counted.
     """
     spark = hashed.sparkSession
-    docs = hashed.agg(F.count(F.lit(1))).scalar()
+    docs = (documents if documents is not None else hashed).agg(F.count(F.lit(1))).scalar()
     freq = (hashed.select(F.explode(vector_entries(vec_col)).alias("_e"))
             .groupBy(F.col("_e.bucket").alias("bucket")).agg(F.count(F.lit(1)).alias("doc_freq")))
     buckets = spark.range(num_features).select(F.col("id").cast("int").alias("bucket"))

@@ -13,7 +13,7 @@ from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, Li
                                        NaiveBayes, OneVsRest, RandomForestClassifier)
 from pyspark.ml.feature import IDF, HashingTF, IndexToString
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentiflow.operators import stages, words
@@ -59,6 +59,26 @@ def feature_pipeline(stop_words: list[str], lemmas: DataFrame | None, text_col:
     return Pipeline(stages=steps)
 
 
+def fit_featurizer(df: DataFrame, stop_words: list[str], lemmas: DataFrame | None, text_col: str = "text",
+                   fit_rows: Column | None = None, num_features: int = BIGRAM_BUCKETS,
+                   n: int = 2) -> tuple[PipelineModel, DataFrame]:
+    """Fit the feature pipeline with one pass of the text rules; returns (model, featurized rows).
+
+    The hashed term counts of every row are checkpointed to the shared folder
+    (this cuts the text-pipeline lineage, so later passes re-read rather than
+    re-clean and re-lemmatize), the IDF is fitted on ``fit_rows`` of them
+    (all rows when None), and the featurized rows are the checkpoint weighted
+    by that IDF.  ``featurized`` holds ``df``'s columns plus ``raw_features``
+    and ``tfidf``.
+    """
+    estimator = feature_pipeline(stop_words, lemmas, text_col, num_features, n)
+    text_stages = estimator.getStages()[:-1]
+    idf = estimator.getStages()[-1]
+    hashed = PipelineModel(stages=text_stages).transform(df).select(*df.columns, "raw_features").checkpoint()
+    fitted_idf = idf.fit(hashed if fit_rows is None else hashed.filter(fit_rows))
+    return PipelineModel(stages=text_stages + [fitted_idf]), fitted_idf.transform(hashed)
+
+
 def scoring_model(featurizer: PipelineModel, fitted, labels: list[str]) -> PipelineModel:
     """One artefact: fitted text stages, the classifier and the index-to-name decoder."""
     decoder = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)

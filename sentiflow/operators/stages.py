@@ -85,7 +85,7 @@ class Lemmatizer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable,
 
     @classmethod
     def from_table(cls, table: DataFrame, inputCol: str = "words", outputCol: str = "lemmatized",
-                   limit: int = words.BROADCAST_ROW_LIMIT) -> "Lemmatizer":
+                   limit: int = 500_000) -> "Lemmatizer":
         """A stage holding the rows of a small (form, lemma) table (size-checked)."""
         rows = table.select("form", "lemma").limit(limit + 1).collect()
         if len(rows) > limit:

@@ -73,7 +73,7 @@ def upsert_scored_reviews(spark: SparkSession, root: str, store_path: str | None
     parsed = messages.parse_review_messages(review_messages(spark, root))
     parsed = parsed.withColumn("_msg", F.concat_ws(":", "msg_partition", "msg_offset"))
     scored = stand_in_scores(parsed, load_table(spark, root, "stop_words"),
-                             load_table(spark, root, "lexicon")).drop("_msg")
+                             load_table(spark, root, "lexicon")).drop("_msg").persist()
     store.upsert_scores(scored, target, "b000001", 1)
     store.upsert_scores(scored, target, "b000001", 1)
     store.upsert_scores(scored.filter(F.col("msg_offset") % 2 == 0), target, "b000002", 2)

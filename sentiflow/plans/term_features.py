@@ -58,12 +58,14 @@ def _hashed_bigrams(spark: SparkSession, root: str) -> DataFrame:
 
 def idf_weights(spark: SparkSession, root: str) -> DataFrame:
     """Document frequency and IDF of every bigram bucket over all review records."""
-    return features.idf_table(_hashed_bigrams(spark, root), "raw_features", features.BIGRAM_BUCKETS)
+    return features.idf_table(_hashed_bigrams(spark, root), "raw_features", features.BIGRAM_BUCKETS,
+                              documents=review_records(spark, root).select("record_seq"))
 
 
 def bigram_tfidf(spark: SparkSession, root: str) -> DataFrame:
     """(record_seq, bucket, weight) of the bigram TF-IDF vectors, zero weights left out."""
-    hashed = _hashed_bigrams(spark, root)
+    # The IDF fit and the weighting both read the term counts: checkpoint them once.
+    hashed = _hashed_bigrams(spark, root).checkpoint()
     weighted = features.fit_idf(hashed).transform(hashed)
     return (weighted.select("record_seq", F.explode(features.vector_entries("tfidf")).alias("_e"))
             .select("record_seq", F.col("_e.bucket").alias("bucket"), F.col("_e.value").alias("weight"))
@@ -81,7 +83,8 @@ def assembled_features(spark: SparkSession, root: str) -> DataFrame:
     stop_words = load_table(spark, root, "stop_words")
     staged = textflow.processed(tokens, stop_words, "reviews").drop("cleaned_text")
     scored = words.lexicon_polarity(staged, load_table(spark, root, "lexicon"), key="record_seq")
-    out = features.assemble_features(scored)
+    # Two IDF fits and the assembly read these rows: checkpoint them once.
+    out = features.assemble_features(scored.checkpoint())
     return out.select("record_seq", "features")
 
 

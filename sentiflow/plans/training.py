@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sentiflow.functions.ratings import training_text
+from sentiflow.functions.ratings import rating_label, training_text
 from sentiflow.operators import features, metrics, models, neighbors, sampling, words
 from sentiflow.schema import REVIEW_FIELDS
 from sentiflow.session import run_folder
@@ -66,14 +66,14 @@ class TrainingRun:
         self.labels = StringIndexer(inputCol="label", outputCol="label_index",
                                     stringOrderType="frequencyDesc").fit(labeled).labels
         self.tagged = sampling.assign_split(labeled, config.weights, config.seed)
-        train_rows = self.tagged.filter(F.col("split") == "train")
-        self.featurizer = models.feature_pipeline(self.stop_words, lemmas).fit(train_rows)
-        featurized = self.featurizer.transform(self.tagged).select(
-            "record_seq", "label", index_column(self.labels).alias("label_index"), "split", "tfidf")
-        # Every model reads these rows many times: write them once to the shared checkpoint
-        # folder (cutting the text-pipeline lineage, so a lost executor costs a re-read, not a
-        # re-featurization) and keep a cached copy.
-        self.featurized = featurized.checkpoint().persist()
+        rows = self.tagged.select("record_seq", "label", "split", "text", "overall")
+        # One text pass for all labeled rows; the IDF sees the training split only.
+        self.featurizer, featurized = models.fit_featurizer(rows, self.stop_words, lemmas,
+                                                            fit_rows=F.col("split") == "train")
+        # Every model reads these rows many times; they come from the checkpointed term
+        # counts, so a lost executor costs a re-read, not a re-featurization.
+        self.featurized = featurized.select(
+            "record_seq", "label", index_column(self.labels).alias("label_index"), "split", "tfidf").persist()
         self.train_balanced = sampling.oversample(
             self.featurized.filter(F.col("split") == "train"), "label", config.seed, config.balance,
             key=["record_seq"]).persist()
@@ -205,9 +205,10 @@ def fit_naive_bayes_sentiment(spark: SparkSession, root: str, save_to: str | Non
     stop_words = words.word_list(load_table(spark, root, "stop_words"))
     labeled = labeled_reviews(review_records(spark, root))
     labels = StringIndexer(inputCol="label", outputCol="label_index").fit(labeled).labels
-    featurizer = models.feature_pipeline(stop_words, load_table(spark, root, "lemmas")).fit(labeled)
-    featurized = featurizer.transform(labeled).select(
-        "record_seq", "label", index_column(labels).alias("label_index"), "tfidf").persist()
+    featurizer, featurized = models.fit_featurizer(labeled.select("record_seq", "label", "text"), stop_words,
+                                                   load_table(spark, root, "lemmas"))
+    featurized = featurized.select("record_seq", "label", index_column(labels).alias("label_index"),
+                                   "tfidf").persist()
     fitted = models.classifier("naive_bayes").fit(featurized)
     models.save_model(models.scoring_model(featurizer, fitted, labels), save_to or run_folder(spark, "naive-bayes"))
     return naive_bayes_parameters(featurized)
@@ -353,10 +354,12 @@ def _neighbour_sets(spark: SparkSession, root: str):
     from sentiflow.sources.tables import review_store
     stop_words = words.word_list(load_table(spark, root, "stop_words"))
     records = review_records(spark, root).withColumn("text", training_text("reviewText", "summary"))
-    featurizer = models.feature_pipeline(stop_words, load_table(spark, root, "lemmas")).fit(records)
-    labeled = features.labeled(records)
+    records = records.withColumn("label", rating_label("overall"))
+    featurizer, featurized = models.fit_featurizer(records.select("record_seq", "label", "text"), stop_words,
+                                                   load_table(spark, root, "lemmas"))
+    labeled = featurized.filter(F.col("label") != "Unknown")
     labels = StringIndexer(inputCol="label", outputCol="label_index").fit(labeled).labels
-    pool = featurizer.transform(labeled).select("record_seq", index_column(labels).alias("label_index"), "tfidf")
+    pool = labeled.select("record_seq", index_column(labels).alias("label_index"), "tfidf")
     store = review_store(spark, root).withColumn("text", training_text("reviewText", "summary"))
     store_vecs = featurizer.transform(store).select("_id", "tfidf")
     return pool, store_vecs, labels
