@@ -134,10 +134,10 @@ def product_sentiment_trend(df: DataFrame, k: int = 3, period: str = "month", pr
                             col: str = "predicted_sentiment", time_col: str = "unixReviewTime") -> DataFrame:
     """Reviews and sentiment per calendar period (UTC) of the ``k`` most reviewed products.
 
-    The store is scanned once: rows are first reduced to (product, period)
-    counts, the top products are chosen from those partial counts (a null
-    period still counts towards the product's total), and the k-row top frame
-    is broadcast back onto them.
+    The top products are chosen from narrow per-(product, period) counts (a
+    null period still counts towards the product's total); the k-row top frame
+    is then broadcast as a semi join, which Catalyst applies before the
+    per-period aggregation.
     """
     by_period = (df.withColumn("_period", period_start(time_col, period))
                  .groupBy(product, "_period")
