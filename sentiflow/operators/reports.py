@@ -52,8 +52,19 @@ def sentiment_distribution(df: DataFrame, col: str = "predicted_sentiment") -> D
     return df.groupBy(col).agg(F.count(F.lit(1)).alias("reviews"))
 
 
-def product_sentiment(df: DataFrame, product: str = "asin", col: str = "predicted_sentiment") -> DataFrame:
-    """Per product: total rows and exact-match positive, negative and neutral counts."""
+def product_sentiment(df: DataFrame, product: str = "asin", col: str = "predicted_sentiment",
+                      nested: bool = False) -> DataFrame:
+    """Per product: total rows and exact-match positive, negative and neutral counts.
+
+    ``nested=True`` instead lists every sentiment value of the product with
+    its count, as ``sentiments: array<struct<sentiment, count>>``; the first
+    aggregation is per (product, sentiment), so the lists are short.
+    """
+    if nested:
+        pairs = df.groupBy(product, col).agg(F.count(F.lit(1)).alias("count"))
+        return pairs.groupBy(product).agg(
+            F.sum("count").alias("total_reviews"),
+            F.array_sort(F.collect_list(F.struct(F.col(col).alias("sentiment"), "count"))).alias("sentiments"))
     return df.groupBy(product).agg(F.count(F.lit(1)).alias("total_reviews"),
                                    *sentiment_count_columns(col))
 

@@ -27,8 +27,8 @@ def publish_review_messages(spark: SparkSession, root: str, path: str | None = N
     """Every record of the review file as one JSON message, written as JSON Lines."""
     values = messages.encode_reviews(review_records(spark, root))
     target = path or run_folder(spark, "review-topic")
-    values.write.text(target)
-    return spark.read.text(target).withColumnRenamed("value", "value")
+    messages.publish(values, target)
+    return spark.read.text(target)
 
 
 def bulk_load_reviews(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:

@@ -94,6 +94,21 @@ def encode_reviews(df: DataFrame, fields: list[str] = REVIEW_FIELDS) -> DataFram
     return df.select(F.to_json(F.struct(*[F.col(f) for f in fields])).alias("value"))
 
 
+def publish(df: DataFrame, sink: str, fmt: str = "text", options: dict[str, str] | None = None) -> None:
+    """Write encoded messages (a ``value`` column): a folder of JSON Lines, or a topic.
+
+    ``fmt="kafka"`` writes to the topic named by ``sink`` (``options`` must
+    name the bootstrap servers); ``fmt="text"`` appends JSON Lines files.
+    """
+    if fmt == "kafka":
+        writer = df.select("value").write.format("kafka").option("topic", sink)
+        for k, v in (options or {}).items():
+            writer = writer.option(k, v)
+        writer.save()
+    else:
+        df.select("value").write.mode("append").text(sink)
+
+
 def kafka_envelope(df: DataFrame) -> DataFrame:
     """Kafka source rows as (msg_offset, msg_partition, msg_time, msg_key, value)."""
     return df.select(F.col("offset").alias("msg_offset"), F.col("partition").alias("msg_partition"),
