@@ -15,11 +15,12 @@ from sentiflow.plans.review_text import _TRAINING_TEXT_SQL, _polarity_sql, _toke
 from sentiflow.sources.tables import load_table, review_records
 
 
-def training_token_frame(spark: SparkSession, root: str, columns: tuple[str, ...] = ()) -> DataFrame:
+def training_token_frame(spark: SparkSession, root: str, columns: tuple[str, ...] = (),
+                         keep_processed: bool = False) -> DataFrame:
     """record_seq, reviews, lemmatized (and ``columns``) of every review record."""
     records = review_records(spark, root).select("record_seq", "reviewText", "summary", *columns)
     return textflow.training_tokens(records, load_table(spark, root, "stop_words"),
-                                    load_table(spark, root, "lemmas"))
+                                    load_table(spark, root, "lemmas"), keep_processed=keep_processed)
 
 
 def label_index(spark: SparkSession, root: str) -> DataFrame:
@@ -79,10 +80,8 @@ def frequent_terms(spark: SparkSession, root: str, min_df: int = 5, vocab_size:
 
 def assembled_features(spark: SparkSession, root: str) -> DataFrame:
     """Unigram and bigram TF-IDF, polarity and lengths of each record in one vector."""
-    tokens = training_token_frame(spark, root, ("overall",))
-    stop_words = load_table(spark, root, "stop_words")
-    staged = textflow.processed(tokens, stop_words, "reviews").drop("cleaned_text")
-    scored = words.lexicon_polarity(staged, load_table(spark, root, "lexicon"), key="record_seq")
+    tokens = training_token_frame(spark, root, keep_processed=True)
+    scored = words.lexicon_polarity(tokens, load_table(spark, root, "lexicon"), key="record_seq")
     # Two IDF fits and the assembly read these rows: checkpoint them once.
     out = features.assemble_features(scored.checkpoint())
     return out.select("record_seq", "features")

@@ -113,3 +113,14 @@ def upsert_scores(scored: DataFrame, store: str, batch: str, version: int) -> No
 
 
 _ = REVIEW_FIELDS
+
+
+def compact_store(spark: SparkSession, store: str, target: str) -> str:
+    """Write the current rows (newest version per review) of ``store`` as one batch of a new store.
+
+    Reads of a compacted store resolve no older versions, so the per-read
+    aggregation on the review id has one row per review to combine.
+    """
+    current = read_store(spark, store).drop("batch")
+    write_batch(current, target, "compacted")
+    return target

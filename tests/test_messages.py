@@ -86,3 +86,13 @@ def test_upsert_retries_replace(spark, small_dir):
             assert r.predicted_sentiment is None and r.polarity is None
         elif r.reviewText == "":
             assert (r.predicted_sentiment, r.polarity) == ("unknown", 0.0)
+
+
+def test_compaction_keeps_current_rows(spark, small_dir):
+    target = tempfile.mkdtemp(prefix="store-", dir="/tmp")
+    messaging.upsert_scored_reviews(spark, small_dir, target)
+    compacted = store.compact_store(spark, target, tempfile.mkdtemp(prefix="compact-", dir="/tmp"))
+    before = store.read_store(spark, target).drop("batch")
+    after = store.read_versions(spark, compacted).drop("batch")
+    assert after.count() == before.count()
+    assert after.exceptAll(before).count() == 0

@@ -4,6 +4,7 @@ import pytest
 
 from sentiflow.operators import reports
 
+# A made-up store: hot and empty products, a title-case class, an unscored row and edge times.
 ROWS = [
     (1, "C", "positive", 1700000000), (2, "A", "positive", 1699999999), (3, "A", "negative", 1700086400),
     (4, "C", "neutral", 1700086401), (5, "A", "unknown", 1700040000), (6, "B", "Positive", 1700040000),
