@@ -12,7 +12,6 @@ from sentiflow.functions import text
 from sentiflow.functions.ratings import rating_label, rating_to_int, review_date_parts as date_parts
 from sentiflow.functions.ratings import training_text as training_text_col
 from sentiflow.operators import textflow, words
-from sentiflow.operators.reports import SENTIMENTS
 from sentiflow.schema import REVIEW_FIELDS
 from sentiflow.sources.tables import load_table, review_records, review_store
 
@@ -280,4 +279,3 @@ SELECT asin, count(*) AS reviews,
 FROM r GROUP BY asin
 """
 
-_ = SENTIMENTS

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sentiflow.functions import text
 from sentiflow.operators import features, textflow, words
-from sentiflow.plans.review_text import _TRAINING_TEXT_SQL, _polarity_sql, _tokens_cte
+from sentiflow.plans.review_text import _TRAINING_TEXT_SQL, _tokens_cte
 from sentiflow.sources.tables import load_table, review_records
 
 
@@ -169,4 +169,3 @@ SELECT term, doc_freq, CAST(row_number() OVER (ORDER BY doc_freq DESC, term) AS
 FROM f ORDER BY doc_freq DESC, term LIMIT 5000
 """
 
-_ = _polarity_sql

@@ -15,16 +15,15 @@ from dataclasses import dataclass
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentiflow.functions.ratings import rating_label, training_text
 from sentiflow.operators import features, metrics, models, neighbors, sampling, words
-from sentiflow.schema import REVIEW_FIELDS
 from sentiflow.session import run_folder
 from sentiflow.sources import files
-from sentiflow.sources.tables import load_table, review_records
+from sentiflow.sources.tables import load_table, review_records, review_store
 
 
 @dataclass(frozen=True)
@@ -241,7 +240,6 @@ def compare_classifiers(spark: SparkSession, root: str,
                            T.StructField("training_seconds", T.DoubleType()),
                            T.StructField("error", T.StringType())])
     board = spark.createDataFrame(rows, schema)
-    from pyspark.sql import Window
     rank = F.row_number().over(Window.orderBy(F.desc("f1"), F.asc("model"))).cast("int")
     return board.withColumn("rank", rank).select("model", "rank", "f1", "precision", "recall", "accuracy",
                                                  "training_seconds", "error")
@@ -323,7 +321,6 @@ def export_test_split_csv(spark: SparkSession, root: str, path: str | None = Non
 
 def score_reviews_batch(spark: SparkSession, root: str) -> DataFrame:
     """Score every stored review body with the saved model: sentiment, polarity, index, probabilities."""
-    from sentiflow.sources.tables import review_store
     model = models.load_model(saved_sentiment_model(spark, root))
     store = review_store(spark, root).select("_id", "reviewText")
     scored = models.score_reviews(store, model, load_table(spark, root, "lexicon"), key="_id")
@@ -332,7 +329,6 @@ def score_reviews_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def knn_sentiment(spark: SparkSession, root: str, k: int = 5, threshold: float = 100.0) -> DataFrame:
     """Label each stored review by the upper-median class of its 5 nearest labeled reviews."""
-    from sentiflow.sources.tables import review_store
     pool, store, labels = _neighbour_sets(spark, root)
     near = neighbors.nearest(store, pool.select("record_seq", "tfidf"), "_id", "record_seq", k, threshold)
     near = near.join(pool.select("record_seq", "label_index"), "record_seq")
@@ -351,7 +347,6 @@ def similar_review_pairs(spark: SparkSession, root: str, threshold: float = 100.
 
 def _neighbour_sets(spark: SparkSession, root: str):
     """Labeled records and stored reviews as bigram TF-IDF with the IDF of all review records."""
-    from sentiflow.sources.tables import review_store
     stop_words = words.word_list(load_table(spark, root, "stop_words"))
     records = review_records(spark, root).withColumn("text", training_text("reviewText", "summary"))
     records = records.withColumn("label", rating_label("overall"))
@@ -364,5 +359,3 @@ def _neighbour_sets(spark: SparkSession, root: str):
     store_vecs = featurizer.transform(store).select("_id", "tfidf")
     return pool, store_vecs, labels
 
-
-_ = REVIEW_FIELDS

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sentiflow.schema import REVIEW_FIELD_TYPES, REVIEW_FIELDS
+from sentiflow.schema import REVIEW_FIELD_TYPES
 
 STORE_COLUMNS = T.StructType(
     [T.StructField("review_id", T.StringType()), T.StructField("ingest_seq", T.LongType()),
@@ -112,8 +112,6 @@ def upsert_scores(scored: DataFrame, store: str, batch: str, version: int) -> No
     write_batch(keyed.withColumn("version", F.lit(2 * version + 1).cast("bigint")), store, f"{batch}-scored")
 
 
-_ = REVIEW_FIELDS
-
 
 def compact_store(spark: SparkSession, store: str, target: str) -> str:
     """Write the current rows (newest version per review) of ``store`` as one batch of a new store.

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sentiflow.functions import display
 from sentiflow.schema import REVIEW_MESSAGES
 from sentiflow.sources import messages, store
 
@@ -123,5 +122,3 @@ def start_ingest(stream: DataFrame, store_path: str, rejects_path: str, checkpoi
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
-
-_ = display

@@ -3,7 +3,6 @@
 import math
 
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import functions as F
 
 from sentiflow.operators import neighbors
 
