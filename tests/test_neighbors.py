@@ -40,7 +40,7 @@ def test_pairs_within_equals_brute_force(spark):
 
 def test_nearest_equals_brute_force(spark):
     qdf, ndf, q, n = _frames(spark)
-    for k, threshold in ((2, 100.0), (3, 4.0), (5, 100.0)):
+    for k, threshold in ((2, 100.0), (3, 4.0), (5, 100.0), (9, 100.0)):
         got = {}
         for r in neighbors.nearest(qdf, ndf, "qid", "nid", k, threshold).collect():
             got.setdefault(r.qid, []).append((r.rank, r.nid))
@@ -59,7 +59,7 @@ def test_nearest_on_reviews(spark, small_dir):
     got = {}
     for r in neighbors.nearest(store, pool.select("record_seq", "tfidf"), "_id", "record_seq").collect():
         got.setdefault(r._id, []).append((r.rank, r.record_seq, r.distance))
-    for qid, qv in list(store_rows.items())[:15]:
+    for qid, qv in store_rows.items():
         dists = sorted((float(qv.squared_distance(nv)) ** 0.5, seq) for seq, nv in pool_rows.items())
         want = [seq for d, seq in dists if d < 100.0][:5]
         assert [seq for _, seq, _ in sorted(got.get(qid, []))] == want
