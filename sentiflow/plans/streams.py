@@ -68,7 +68,7 @@ _SCORED: dict[tuple, dict[str, str]] = {}
 
 
 def _scored_run(spark: SparkSession, root: str) -> dict[str, str]:
-    key = (id(spark), root)
+    key = (spark.sparkContext.applicationId, root)
     if key not in _SCORED:
         _SCORED[key] = run_ingestion(spark, root, model_scorer(spark, root))
     return _SCORED[key]

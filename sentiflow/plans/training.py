@@ -117,7 +117,7 @@ _SAVED: dict[tuple, str] = {}
 
 def training_run(spark: SparkSession, root: str, config: TrainingConfig = TrainingConfig()) -> TrainingRun:
     """The training set-up of ``root``, built once per session and reused by the model jobs."""
-    key = (id(spark), root, config)
+    key = (spark.sparkContext.applicationId, root, config)
     if key not in _RUNS:
         _RUNS[key] = TrainingRun(spark, root, config)
     return _RUNS[key]
@@ -125,7 +125,7 @@ def training_run(spark: SparkSession, root: str, config: TrainingConfig = Traini
 
 def saved_sentiment_model(spark: SparkSession, root: str, config: TrainingConfig = TrainingConfig()) -> str:
     """Path of the saved logistic scoring pipeline trained on ``root`` (trained on first use)."""
-    key = (id(spark), root, config)
+    key = (spark.sparkContext.applicationId, root, config)
     if key not in _SAVED:
         run = training_run(spark, root, config)
         fitted, _ = run.fit("logistic")
