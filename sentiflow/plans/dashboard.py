@@ -211,7 +211,7 @@ _PRODUCT_COUNTS = """
 
 PRODUCT_SENTIMENT_SQL = _PRODUCT_COUNTS.format(where="")
 
-# The dashboard's reference moment: the last day of the review dates (2014-07-23 UTC).
+# The dashboard's default moment: the last day of the review dates (2014-07-23 UTC).
 DEFAULT_AS_OF = 1_406_073_600
 
 

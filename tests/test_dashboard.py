@@ -3,7 +3,7 @@
 import pytest
 
 from sentiflow.plans import dashboard as d
-from tests.oracle import assert_same
+from tests.sql_compare import assert_same
 
 CASES = [
     (d.offline_dashboard_page, d.OFFLINE_DASHBOARD_PAGE_SQL),

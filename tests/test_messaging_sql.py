@@ -4,7 +4,7 @@ import pytest
 
 from sentiflow.plans import messaging as m
 from sentiflow.plans import streams as s
-from tests.oracle import assert_same
+from tests.sql_compare import assert_same
 
 CASES = [
     (m.parse_review_messages, m.PARSE_REVIEW_MESSAGES_SQL),

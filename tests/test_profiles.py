@@ -3,7 +3,7 @@
 import pytest
 
 from sentiflow.plans import profiles as p
-from tests.oracle import assert_same
+from tests.sql_compare import assert_same
 
 CASES = [(p.reviewer_activity, p.REVIEWER_ACTIVITY_SQL), (p.rating_histogram, p.RATING_HISTOGRAM_SQL)]
 

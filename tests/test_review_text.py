@@ -3,7 +3,7 @@
 import pytest
 
 from sentiflow.plans import review_text as r
-from tests.oracle import assert_same
+from tests.sql_compare import assert_same
 
 CASES = [
     (r.rating_sentiment_labels, r.RATING_SENTIMENT_LABELS_SQL),

@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml.feature import HashingTF
 
 from sentiflow.plans import term_features as tf
-from tests.oracle import assert_same
+from tests.sql_compare import assert_same
 
 CASES = [
     (tf.label_index, tf.LABEL_INDEX_SQL),
