@@ -73,3 +73,23 @@ def test_trend_drops_late_messages(spark):
     assert out.get("2026-03-01 00:00:00") == 3
     dropped = sum(o.get("numRowsDroppedByWatermark", 0) for p in q.recentProgress for o in p["stateOperators"])
     assert dropped >= 1
+
+
+def test_scoring_stream_equals_batch_scoring(spark, small_dir):
+    from sentiflow.operators import models
+    from sentiflow.plans import streams, training
+    streamed = streams.score_review_stream(spark, small_dir)
+    model = models.load_model(training.saved_sentiment_model(spark, small_dir))
+    parsed = messages.parse_review_messages(spark.read.schema(REVIEW_MESSAGES).parquet(
+        f"{small_dir}/review_messages.parquet")).withColumn("_k", F.concat_ws(":", "msg_partition", "msg_offset"))
+    lexicon = spark.read.parquet(f"{small_dir}/lexicon.parquet")
+    batch = models.score_reviews(parsed, model, lexicon, key="_k").select(
+        "msg_partition", "msg_offset", "predicted_sentiment", "polarity")
+    got = {(r.msg_partition, r.msg_offset): (r.predicted_sentiment, r.polarity) for r in streamed.collect()}
+    want = {(r.msg_partition, r.msg_offset): (r.predicted_sentiment, r.polarity) for r in batch.collect()}
+    assert got.keys() == want.keys()
+    for key, (sentiment, polarity) in want.items():
+        assert got[key][0] == sentiment
+        assert (got[key][1] is None and polarity is None) or abs(got[key][1] - polarity) < 1e-12
+    log = {(r.msg_partition, r.msg_offset) for r in streams.prediction_log(spark, small_dir).collect()}
+    assert log == {k for k, (s, _) in want.items() if s is not None}
