@@ -147,16 +147,33 @@ def lexicon_polarity(df: DataFrame, lexicon: DataFrame, input_col: str = "proces
 
 def misspellings(df: DataFrame, spell_words: DataFrame, input_col: str = "words",
                  output_col: str = "misspelled", count_col: str = "n_misspelled",
-                 key: str | None = None) -> DataFrame:
-    """Distinct lower-cased words of length >= 2, not all digits, found in no word list; sorted."""
+                 key: str | None = None, set_limit: int = STOP_LIST_LIMIT) -> DataFrame:
+    """Distinct lower-cased words of length >= 2, not all digits, found in no word list; sorted.
+
+    When the known-word list holds at most ``set_limit`` words it is applied
+    as a JVM hash set on each review's array (Spark ML's ``StopWordsRemover``),
+    with no explode and no shuffle.  A larger list is joined instead (shuffle
+    join beyond the broadcast bound) and the words gathered per review.
+    """
+    lowered = F.transform(F.col(input_col), lambda w: F.lower(w))
+
+    def keep(w: Column) -> Column:
+        return (F.char_length(w) >= 2) & ~w.rlike(r"^\p{Nd}+$")
+
+    known_count = spell_words.select("word").distinct().limit(set_limit + 1).count()
+    if known_count <= set_limit:
+        known = word_list(spell_words, "word", set_limit)
+        staged = df.withColumn("_lowered", F.coalesce(lowered, F.array().cast("array<string>")))
+        remover = StopWordsRemover(inputCol="_lowered", outputCol="_unknown", stopWords=known, caseSensitive=True)
+        out = remover.transform(staged).withColumn(
+            output_col, F.array_sort(F.array_distinct(F.filter("_unknown", keep))))
+        return out.drop("_lowered", "_unknown").withColumn(count_col, F.size(output_col))
     base, k = _keyed(df, key)
-    rows, others = _token_rows(base, k, F.transform(F.col(input_col), lambda w: F.lower(w)))
-    known = small_side(spell_words.select(F.col("word").alias("_tok")).distinct()
-                       .withColumn("_known", F.lit(True)))
-    joined = rows.join(known, "_tok", "left")
-    keep = (F.col("_tok").isNotNull() & (F.char_length("_tok") >= 2) & ~F.col("_tok").rlike(r"^\p{Nd}+$")
-            & F.col("_known").isNull())
-    words = F.array_sort(F.collect_set(F.when(keep, F.col("_tok"))))
+    rows, others = _token_rows(base, k, lowered)
+    table = spell_words.select(F.col("word").alias("_tok")).distinct().withColumn("_known", F.lit(True))
+    joined = rows.join(small_side(table), "_tok", "left")
+    unknown = F.col("_tok").isNotNull() & keep(F.col("_tok")) & F.col("_known").isNull()
+    words = F.array_sort(F.collect_set(F.when(unknown, F.col("_tok"))))
     out = _gather(joined, k, others, {output_col: words}, base.columns + [output_col])
     out = out.withColumn(count_col, F.size(output_col))
     return out.drop("_row_id") if key is None else out

@@ -30,3 +30,8 @@ def test_recent_filter_and_columns_reach_the_scan(spark, small_dir):
 def test_word_tables_are_broadcast(spark, small_dir):
     plan = _plan(review_text.lemmatize_reviews(spark, small_dir))
     assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_spelling_check_needs_no_shuffle(spark, small_dir):
+    plan = _plan(review_text.misspelled_tokens(spark, small_dir))
+    assert "Exchange" not in plan

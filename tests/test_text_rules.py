@@ -122,8 +122,11 @@ def test_lemmatize_example(spark):
     assert got == {1: ["went", "ok"], 2: [], 3: []}
 
 
-def test_misspellings(spark):
+@pytest.mark.parametrize("set_limit", [100_000, 0])
+def test_misspellings(spark, set_limit):
     known = spark.createDataFrame([("ok", "dictionary"), ("amp", "domain")], "word string, list_name string")
-    df = spark.createDataFrame([(1, ["zz", "ok", "amp", "x", "zz", "ab", "12"]), (2, [""])], "k long, words array<string>")
-    got = {r.k: (r.misspelled, r.n_misspelled) for r in words.misspellings(df, known, key="k").collect()}
-    assert got == {1: (["ab", "zz"], 2), 2: ([], 0)}
+    df = spark.createDataFrame([(1, ["zz", "ok", "amp", "x", "zz", "ab", "12", "OK", "Zz"]), (2, [""]), (3, [])],
+                               "k long, words array<string>")
+    got = {r.k: (r.misspelled, r.n_misspelled)
+           for r in words.misspellings(df, known, key="k", set_limit=set_limit).collect()}
+    assert got == {1: (["ab", "zz"], 2), 2: ([], 0), 3: ([], 0)}
