@@ -100,6 +100,15 @@ def stream_sentiment_counts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/out")
 
 
+STREAM_SENTIMENT_COUNTS_SQL = """
+SELECT count(*) FILTER (WHERE lower(predicted_sentiment) = 'positive') AS positive,
+       count(*) FILTER (WHERE lower(predicted_sentiment) = 'negative') AS negative,
+       count(*) FILTER (WHERE lower(predicted_sentiment) = 'neutral') AS neutral,
+       count(*) AS total
+FROM review_store
+"""
+
+
 def stream_top_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The live ten most reviewed products, kept by a streaming aggregation."""
     base = run_folder(spark, "live-top-products")
@@ -109,6 +118,14 @@ def stream_top_products(spark: SparkSession, root: str, k: int = 10) -> DataFram
     return spark.read.parquet(f"{base}/out")
 
 
+STREAM_TOP_PRODUCTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY reviews DESC, first_seq) AS INTEGER) AS rank, asin, reviews
+FROM (SELECT asin, count(*) AS reviews, min(ingest_seq) AS first_seq FROM review_store
+      WHERE asin IS NOT NULL AND asin <> '' GROUP BY asin)
+ORDER BY reviews DESC, first_seq LIMIT 10
+"""
+
+
 def stream_sentiment_trend(spark: SparkSession, root: str, window: str = "1 hour",
                            lateness: str = "2 hours") -> DataFrame:
     """Hourly reviews and rating sentiment per product over the topic, late data dropped."""
