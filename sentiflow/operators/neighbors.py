@@ -39,8 +39,7 @@ def shared_dots(q_entries: DataFrame, n_entries: DataFrame, q_key: str, n_key: s
     """(q_key, n_key, dot) for pairs sharing at least one bucket."""
     q = q_entries.select(q_key, "bucket", F.col("weight").alias("_wq"))
     n = n_entries.select(n_key, "bucket", F.col("weight").alias("_wn"))
-    return (q.join(n, "bucket").groupBy(q_key, n_key)
-            .agg(F.sum(F.col("_wq") * F.col("_wn")).alias("dot")))
+    return q.join(n, "bucket").groupBy(q_key, n_key).agg(F.sum(F.col("_wq") * F.col("_wn")).alias("dot"))
 
 
 def _distance(q_sq: str, n_sq: str, dot: str) -> F.Column:
@@ -53,19 +52,26 @@ def nearest(queries: DataFrame, neighbors: DataFrame, q_key: str, n_key: str, k:
     """(q_key, n_key, distance, rank): the ``k`` nearest neighbours closer than ``threshold``.
 
     Ties go to the smaller neighbour key.  Exact: no pair is approximated.
+    Candidates are the pairs sharing a bucket plus, for every query, the k
+    smallest-norm neighbours, whose dot products come from a join against
+    that k-row broadcast pool (pool members are taken out of the sharing
+    pairs by a broadcast anti join, so the big dot aggregation runs once).
     """
+    q_e = entries(queries, q_key, vec_col)
+    n_e = entries(neighbors, n_key, vec_col)
     q_norm = squared_norms(queries, q_key, vec_col).withColumnRenamed("sq", "_q_sq")
     n_norm = squared_norms(neighbors, n_key, vec_col).withColumnRenamed("sq", "_n_sq")
-    dots = shared_dots(entries(queries, q_key, vec_col), entries(neighbors, n_key, vec_col), q_key, n_key)
-    sharing = dots.join(q_norm, q_key).join(n_norm, n_key)
-    smallest = n_norm.orderBy("_n_sq", n_key).limit(k)
-    pool = F.broadcast(smallest).agg(F.collect_list(F.struct(n_key, "_n_sq")).alias("_pool")).scalar()
-    fallback = (q_norm.select(q_key, "_q_sq", F.explode(pool).alias("_c"))
-                .select(q_key, "_q_sq", F.col("_c")[n_key].alias(n_key), F.col("_c._n_sq").alias("_n_sq"))
-                .join(dots.select(q_key, n_key), [q_key, n_key], "left_anti")
-                .withColumn("dot", F.lit(None).cast("double")))
+    pool = F.broadcast(n_norm.orderBy("_n_sq", n_key).limit(k))
+    pool_e = n_e.join(pool.select(n_key), n_key, "left_semi")
+    pool_dots = shared_dots(q_e, F.broadcast(pool_e), q_key, n_key)
+    pool_list = pool.agg(F.collect_list(F.struct(n_key, "_n_sq")).alias("_pool")).scalar()
+    pool_pairs = (q_norm.select(q_key, "_q_sq", F.explode(pool_list).alias("_c"))
+                  .select(q_key, "_q_sq", F.col("_c")[n_key].alias(n_key), F.col("_c._n_sq").alias("_n_sq"))
+                  .join(pool_dots, [q_key, n_key], "left"))
+    sharing = (shared_dots(q_e, n_e, q_key, n_key).join(pool.select(n_key), n_key, "left_anti")
+               .join(q_norm, q_key).join(n_norm, n_key))
     candidates = sharing.select(q_key, n_key, "_q_sq", "_n_sq", "dot").unionByName(
-        fallback.select(q_key, n_key, "_q_sq", "_n_sq", "dot"))
+        pool_pairs.select(q_key, n_key, "_q_sq", "_n_sq", "dot"))
     scored = candidates.withColumn("distance", _distance("_q_sq", "_n_sq", "dot")).filter(
         F.col("distance") < threshold)
     rank = F.row_number().over(Window.partitionBy(q_key).orderBy("distance", n_key))
@@ -88,7 +94,8 @@ def pairs_within(queries: DataFrame, neighbors: DataFrame, q_key: str, n_key: st
     whatever they share; they are found by a band join on squared norms (an
     equi-join on the band number after each query row lists the bands it can
     reach), so the work grows with the answer.  Other pairs can only be in
-    range through a large dot product and are taken from the sharing pairs.
+    range through a large dot product, so they come from the sharing pairs.
+    One full outer join on the pair combines the two.
     """
     t2 = threshold * threshold
     width = band_width or t2 / 64.0
@@ -99,11 +106,9 @@ def pairs_within(queries: DataFrame, neighbors: DataFrame, q_key: str, n_key: st
     reach = (q_norm.filter(F.col("_q_sq") < t2)
              .withColumn("_band", F.explode(F.sequence(F.lit(0), F.floor((t2 - F.col("_q_sq")) / width).cast("int")))))
     light = (reach.join(bands, "_band").filter(F.col("_q_sq") + F.col("_n_sq") < t2)
-             .select(q_key, n_key, "_q_sq", "_n_sq"))
-    light = light.join(dots, [q_key, n_key], "left")
-    heavy = (dots.join(q_norm, q_key).join(n_norm, n_key)
-             .filter(F.col("_q_sq") + F.col("_n_sq") >= t2)
-             .select(q_key, n_key, "_q_sq", "_n_sq", "dot"))
-    both = light.unionByName(heavy)
+             .select(q_key, n_key))
+    both = (light.join(dots, [q_key, n_key], "full_outer")
+            .join(q_norm, q_key).join(n_norm, n_key)
+            .select(q_key, n_key, "_q_sq", "_n_sq", "dot"))
     return (both.withColumn("distance", _distance("_q_sq", "_n_sq", "dot"))
             .filter(F.col("distance") < threshold).select(q_key, n_key, "distance"))

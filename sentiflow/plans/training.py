@@ -330,11 +330,14 @@ def score_reviews_batch(spark: SparkSession, root: str) -> DataFrame:
 def knn_sentiment(spark: SparkSession, root: str, k: int = 5, threshold: float = 100.0) -> DataFrame:
     """Label each stored review by the upper-median class of its 5 nearest labeled reviews."""
     pool, store, labels = _neighbour_sets(spark, root)
-    near = neighbors.nearest(store, pool.select("record_seq", "tfidf"), "_id", "record_seq", k, threshold)
+    # Pairs are keyed by the numeric arrival sequence (unique), which hashes and shuffles
+    # cheaper than the text id; the id is attached again at the end.
+    near = neighbors.nearest(store.select("ingest_seq", "tfidf"), pool.select("record_seq", "tfidf"),
+                             "ingest_seq", "record_seq", k, threshold)
     near = near.join(pool.select("record_seq", "label_index"), "record_seq")
-    votes = neighbors.upper_median_vote(near, "_id", "label_index")
-    ids = review_store(spark, root).select("_id")
-    return ids.join(votes, "_id", "left").select(
+    votes = neighbors.upper_median_vote(near, "ingest_seq", "label_index")
+    ids = review_store(spark, root).select("_id", "ingest_seq")
+    return ids.join(votes, "ingest_seq", "left").select(
         "_id", label_name(labels, "vote").alias("prediction"),
         F.coalesce("neighbours", F.lit(0)).cast("int").alias("neighbours"))
 
@@ -342,7 +345,10 @@ def knn_sentiment(spark: SparkSession, root: str, k: int = 5, threshold: float =
 def similar_review_pairs(spark: SparkSession, root: str, threshold: float = 100.0) -> DataFrame:
     """Every (stored review, labeled review) pair closer than ``threshold`` in TF-IDF space."""
     pool, store, _ = _neighbour_sets(spark, root)
-    return neighbors.pairs_within(store, pool.select("record_seq", "tfidf"), "_id", "record_seq", threshold)
+    pairs = neighbors.pairs_within(store.select("ingest_seq", "tfidf"), pool.select("record_seq", "tfidf"),
+                                   "ingest_seq", "record_seq", threshold)
+    ids = review_store(spark, root).select("_id", "ingest_seq")
+    return pairs.join(ids, "ingest_seq").select("_id", "record_seq", "distance")
 
 
 def _neighbour_sets(spark: SparkSession, root: str):
@@ -356,6 +362,7 @@ def _neighbour_sets(spark: SparkSession, root: str):
     labels = StringIndexer(inputCol="label", outputCol="label_index").fit(labeled).labels
     pool = labeled.select("record_seq", index_column(labels).alias("label_index"), "tfidf")
     store = review_store(spark, root).withColumn("text", training_text("reviewText", "summary"))
-    store_vecs = featurizer.transform(store).select("_id", "tfidf")
+    # The stored reviews' vectors feed several joins: checkpoint them once.
+    store_vecs = featurizer.transform(store).select("_id", "ingest_seq", "tfidf").checkpoint()
     return pool, store_vecs, labels
 
