@@ -128,3 +128,17 @@ def test_score_batch_rules(spark, small_dir):
         else:
             assert r.predicted_sentiment in ("positive", "neutral", "negative")
             assert sum(r.probability) == pytest.approx(1.0, abs=1e-9)
+
+
+def test_balance_and_split_jobs(spark, mid_dir):
+    exact = {r.label: (r.rows_in, r.rows_out) for r in training.balance_classes(spark, mid_dir, method="exact").collect()}
+    majority = max(rows_in for rows_in, _ in exact.values())
+    assert all(rows_out == majority for _, rows_out in exact.values())
+    hashed = {r.label: (r.rows_in, r.rows_out) for r in training.balance_classes(spark, mid_dir).collect()}
+    for rows_in, rows_out in hashed.values():
+        assert rows_out == majority if rows_in == majority else abs(rows_out - majority) <= 5 * math.sqrt(majority) + 5
+    splits = {r.split: r.reviews for r in training.split_reviews(spark, mid_dir).collect()}
+    n = sum(splits.values())
+    assert n == sum(rows_in for rows_in, _ in exact.values())
+    for name, weight in zip(sampling.SPLIT_NAMES, (0.8, 0.1, 0.1)):
+        assert abs(splits[name] / n - weight) <= 0.01 + 3 / math.sqrt(n)
