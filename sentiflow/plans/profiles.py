@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.functions.ratings import epoch_to_utc, rating_label, rating_to_int
+from sentiflow.functions.ratings import epoch_to_utc, period_start, rating_label, rating_to_int
 from sentiflow.sources.tables import review_records
 
 _LABELS = [("positive", "Positive"), ("neutral", "Neutral"), ("negative", "Negative"), ("unknown", "Unknown")]
@@ -54,3 +54,27 @@ SELECT overall, CAST(trunc(overall) AS INTEGER) AS rating,
        count(*) AS reviews
 FROM review_records GROUP BY overall
 """
+
+
+def product_rating_drift(spark: SparkSession, root: str, period: str = "month") -> DataFrame:
+    """Per product and calendar month (UTC) of the review date: rows, mean rating and label mix.
+
+    Rows without a review date are left out; null and '' products are groups of their own.
+    """
+    records = (review_records(spark, root).filter(F.col("unixReviewTime").isNotNull())
+               .withColumn("_label", rating_label("overall")))
+    return records.groupBy(period_start("unixReviewTime", period).alias(period), "asin").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("overall").alias("mean_rating"),
+        *[F.count_if(F.col("_label") == value).alias(name) for name, value in _LABELS])
+
+
+PRODUCT_RATING_DRIFT_SQL = """
+WITH r AS (SELECT *, CASE WHEN overall IS NULL THEN 'Unknown' WHEN CAST(trunc(overall) AS INTEGER) = 3 THEN 'Neutral'
+                          WHEN CAST(trunc(overall) AS INTEGER) > 3 THEN 'Positive' ELSE 'Negative' END AS label
+           FROM review_records WHERE unixReviewTime IS NOT NULL)
+SELECT CAST(date_trunc('month', make_timestamp(unixReviewTime * 1000000)) AS DATE) AS month, asin,
+       count(*) AS reviews, avg(overall) AS mean_rating,
+       count(*) FILTER (WHERE label = 'Positive') AS positive, count(*) FILTER (WHERE label = 'Neutral') AS neutral,
+       count(*) FILTER (WHERE label = 'Negative') AS negative, count(*) FILTER (WHERE label = 'Unknown') AS unknown
+FROM r GROUP BY 1, 2
+"""

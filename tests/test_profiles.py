@@ -5,7 +5,8 @@ import pytest
 from sentiflow.plans import profiles as p
 from tests.sql_compare import assert_same
 
-CASES = [(p.reviewer_activity, p.REVIEWER_ACTIVITY_SQL), (p.rating_histogram, p.RATING_HISTOGRAM_SQL)]
+CASES = [(p.reviewer_activity, p.REVIEWER_ACTIVITY_SQL), (p.rating_histogram, p.RATING_HISTOGRAM_SQL),
+         (p.product_rating_drift, p.PRODUCT_RATING_DRIFT_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
