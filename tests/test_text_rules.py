@@ -130,3 +130,17 @@ def test_misspellings(spark, set_limit):
     got = {r.k: (r.misspelled, r.n_misspelled)
            for r in words.misspellings(df, known, key="k", set_limit=set_limit).collect()}
     assert got == {1: (["ab", "zz"], 2), 2: ([], 0), 3: ([], 0)}
+
+
+def test_period_start_ignores_session_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = spark.createDataFrame([(1406073600,), (1406159999,), (1404172800,)], "e long")
+        rows = df.select(ratings.period_start("e", "month").alias("m"), ratings.period_start("e", "day").alias("d"),
+                         ratings.period_start("e", "week").alias("w")).collect()
+        assert [(str(r.m), str(r.d), str(r.w)) for r in rows] == [
+            ("2014-07-01", "2014-07-23", "2014-07-21"), ("2014-07-01", "2014-07-23", "2014-07-21"),
+            ("2014-07-01", "2014-07-01", "2014-06-30")]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
