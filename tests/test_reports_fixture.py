@@ -91,3 +91,14 @@ def test_sort_page(store):
     assert [r.ingest_seq for r in rows] == [7, 8, 9, 2, 3, 5, 6, 10, 1, 4]
     by_polarity = reports.sort_page(reports.page(store, 1).drop("position"), "polarity").orderBy("position")
     assert [r.ingest_seq for r in by_polarity.collect()] == list(range(1, 11))
+
+
+def test_positions_with_several_order_columns(spark):
+    from pyspark.sql import functions as F
+    # One label holds most rows, as a hot class would.
+    df = spark.range(3000).select(F.when(F.col("id") % 10 < 8, "P").otherwise("N").alias("label"),
+                                  (F.col("id") * 7919 % 3001).alias("u")).repartition(6)
+    got = sorted((r.pos, r.label, r.u) for r in reports.arrival_positions(df, ["label", "u"]).collect())
+    want = sorted((r.label, r.u) for r in df.collect())
+    assert [p for p, _, _ in got] == list(range(3000))
+    assert [(lab, u) for _, lab, u in got] == want
