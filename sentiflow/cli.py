@@ -30,6 +30,7 @@ def jobs() -> dict[str, object]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and print or write its result."""
     parser = argparse.ArgumentParser(description="Run a sentiflow job over a folder of review tables.")
     parser.add_argument("job", nargs="?")
     parser.add_argument("root", nargs="?", help="folder holding <table>.parquet datasets")

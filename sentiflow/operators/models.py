@@ -86,6 +86,7 @@ def scoring_model(featurizer: PipelineModel, fitted, labels: list[str]) -> Pipel
 
 
 def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> str:
+    """Save a scoring pipeline to ``path``; an existing path is an error unless ``overwrite``."""
     writer = model.write()
     if overwrite:
         writer = writer.overwrite()
@@ -99,6 +100,7 @@ def load_model(path: str) -> PipelineModel:
 
 
 def probabilities(col: str = "probability"):
+    """Class probabilities of an ML vector column as ``array<double>``."""
     return vector_to_array(F.col(col), "float64")
 
 

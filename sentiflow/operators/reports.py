@@ -27,6 +27,7 @@ def sentiment_count_columns(col: str = "predicted_sentiment", ignore_case: bool
 
 
 def row_count(df: DataFrame) -> DataFrame:
+    """One row holding the number of rows."""
     return df.agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -28,6 +28,8 @@ from sentiflow.sources.tables import load_table, review_records, review_store
 
 @dataclass(frozen=True)
 class TrainingConfig:
+    """Seed, split weights, whether to lemmatize, and the balancing method of a training run."""
+
     seed: int = 42
     weights: tuple[float, float, float] = (0.8, 0.1, 0.1)
     lemmatize: bool = True
@@ -78,6 +80,7 @@ class TrainingRun:
             key=["record_seq"]).persist()
 
     def split_rows(self, name: str) -> DataFrame:
+        """Featurized rows of one split (before balancing)."""
         return self.featurized.filter(F.col("split") == name)
 
     def fit(self, name: str):
@@ -107,6 +110,7 @@ class TrainingRun:
                 .select("record_seq", "label", label_name(self.labels, "vote").alias("prediction")))
 
     def release(self) -> None:
+        """Drop the cached rows of this run."""
         self.train_balanced.unpersist()
         self.featurized.unpersist()
 

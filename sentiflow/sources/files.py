@@ -45,6 +45,7 @@ def write_json(df: DataFrame, path: str, single_file: bool = False, mode: str =
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """JSON Lines with a declared schema."""
     return spark.read.schema(schema).json(path)
 
 
@@ -56,6 +57,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A headed CSV with a declared schema; quoted fields may span lines."""
     return spark.read.schema(schema).option("header", True).option("escape", '"').option(
         "multiLine", True).csv(path)
 

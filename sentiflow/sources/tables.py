@@ -11,6 +11,7 @@ from sentiflow.schema import TABLE_SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` in folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -24,14 +25,17 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def review_records(spark: SparkSession, root: str) -> DataFrame:
+    """The raw review file."""
     return load_table(spark, root, "review_records")
 
 
 def review_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The review topic as (msg_offset, msg_partition, msg_time, msg_key, value)."""
     return load_table(spark, root, "review_messages")
 
 
 def review_store(spark: SparkSession, root: str) -> DataFrame:
+    """The stored, scored reviews."""
     return load_table(spark, root, "review_store")
 
 

@@ -52,6 +52,7 @@ def _complete_writer(result: DataFrame, output: str, checkpoint: str, shape, ava
 
 def start_sentiment_counts(stream: DataFrame, output: str, checkpoint: str, available_now: bool = False,
                            interval: str = "2 seconds") -> StreamingQuery:
+    """Keep the all-time sentiment totals in ``output``, replaced at every trigger."""
     return _complete_writer(live_sentiment_counts(stream), output, checkpoint, lambda b: b, available_now,
                             interval)
 
@@ -65,6 +66,7 @@ def top_of(counts: DataFrame, k: int = 10, product: str = "asin") -> DataFrame:
 
 def start_top_products(stream: DataFrame, output: str, checkpoint: str, k: int = 10,
                        available_now: bool = False, interval: str = "2 seconds") -> StreamingQuery:
+    """Keep the ``k`` most reviewed products in ``output``, replaced at every trigger."""
     return _complete_writer(live_product_counts(stream), output, checkpoint, lambda b: top_of(b, k),
                             available_now, interval)
 
