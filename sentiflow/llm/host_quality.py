@@ -94,7 +94,7 @@ def judge(docs: DataFrame) -> DataFrame:
     judged = tables.written(measured.withColumn("failed", F.col("base_failed") | symbols | lines), "text-measures")
     rates = host_rates(judged).select(F.col("source").alias("_host"), "host_rate")
     joined = tables.join_hot(judged.withColumn("_host", F.coalesce("source", F.lit("\u0000"))),
-                             rates.withColumn("_host", F.coalesce("_host", F.lit("\u0000"))), ["_host"], F.col("doc_id"))
+                             rates.withColumn("_host", F.coalesce("_host", F.lit("\u0000"))), ["_host"])
     return joined.withColumn("kept", ~F.col("failed") & (F.col("host_rate") < MOST_HOST_FAILURES))
 
 

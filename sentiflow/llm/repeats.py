@@ -217,22 +217,22 @@ def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
     blocks = tables.written(find_blocks(docs.select(F.xxhash64("doc_id", text).alias("doc"), text.alias("text")), least), "text-blocks")
     shared = (blocks.groupBy("key").agg(F.count("*").alias("n"), (F.min("digest") == F.max("digest")).alias("alike"))
               .where("n > 1").drop("n"))
-    repeated = tables.written(tables.join_hot(blocks, shared, ["key"], F.col("doc") + F.col("start")), "shared-blocks")
+    repeated = tables.written(tables.join_hot(blocks, shared, ["key"]), "shared-blocks")
     alike = repeated.where("alike").select("doc", F.col("start").alias("first"), (F.col("start") + F.col("windows") - 1).alias("last"))
     mixed = repeated.where("not alike")
     different = mixed.groupBy("key", "digest").agg(
         F.count("*").alias("times"), F.min(F.struct("doc", "start", "windows", "anchor")).alias("one"))
     crowds = different.groupBy("key").agg(F.count("*").alias("blocks"))
-    cuts = (tables.join_hot(different, crowds, ["key"], F.col("digest"))
+    cuts = (tables.join_hot(different, crowds, ["key"])
             .groupBy("one.doc").agg(F.collect_list(F.struct("key", "digest", "times", "blocks", "one.start", "one.windows", "one.anchor")).alias("cuts")))
     parts = tables.written(_cut(keyed.join(cuts, "doc").select(F.encode("text", "UTF-8").alias("text"), "cuts"), least), "block-texts")
     windows = parts.where("window is not null")
     again = windows.groupBy("key", "window").agg(F.sum("times").alias("total")).where("total > 1")
-    by_window = tables.join_hot(windows, again, ["key", "window"], F.col("digest")).select(
+    by_window = tables.join_hot(windows, again, ["key", "window"]).select(
         "key", "digest", F.lit(-1).alias("repeat"), F.col("at").alias("first"), F.col("at").alias("last"))
     repeats = _compare(parts.where("body is not null"), least).unionByName(by_window)
     of_block = repeats.groupBy("key", "digest").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-    placed = (tables.join_hot(mixed, of_block, ["key", "digest"], F.col("doc") + F.col("start"))
+    placed = (tables.join_hot(mixed, of_block, ["key", "digest"])
               .select("doc", "start", F.explode("runs").alias("run"))
               .select("doc", (F.col("start") + F.col("run.first")).alias("first"), (F.col("start") + F.col("run.last")).alias("last")))
     spans = alike.unionByName(placed).groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("spans"))

@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from sentiflow.session import run_folder
 from sentiflow.sources.tables import table_path
 
-#: Parts that one hot join key is spread over.
-SALTS = 32
-
-
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of ``folder``."""
     return spark.read.parquet(table_path(folder, name))
@@ -28,11 +23,10 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def join_hot(rows: DataFrame, facts: DataFrame, keys: list[str], spread: Column, how: str = "inner") -> DataFrame:
+def join_hot(rows: DataFrame, facts: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join many ``rows`` to ``facts``, which hold each key once, though one key may own a third of the rows.
 
-    Rows of a key are dealt over ``SALTS`` parts by ``spread``, and each fact is repeated once a part.
+    Adaptive execution splits the rows of such a key over several tasks.  That needs a shuffled join
+    with the rows on the left, so a merge join is asked for.
     """
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(SALTS)).cast("int"))
-    copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return rows.join(facts.hint("merge"), keys, how)

@@ -42,7 +42,7 @@ def resolve_revisits(pages: DataFrame) -> DataFrame:
     headers = full.where(F.col("payload_bytes") >= LEAST_REVISIT_BYTES).select("payload_digest", "page_id")
     shared = (headers.groupBy("payload_digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
-    found = tables.join_hot(full, shared, ["payload_digest"], F.col("page_id"), "left")
+    found = tables.join_hot(full, shared, ["payload_digest"], "left")
     revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
     return found.select("page_id", "url", "payload", "payload_bytes", "payload_digest",
                         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
