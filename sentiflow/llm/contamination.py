@@ -16,10 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from sentiflow.llm import tables
-from sentiflow.llm.bytewords import ALPHANUMERIC, CHUNK_BYTES, chunks, words
+from sentiflow.llm.bytewords import ALPHANUMERIC, chunks, words
 
 #: Consecutive words of an item that count as leaked.
 WINDOW_WORDS = 10
+#: Text bytes that one segment of the index covers.
+SEGMENT_BYTES = 2 << 20
 #: Text bytes of items that are searched for, and sent to the executors, at once.
 BLOCK_BYTES = 8 << 20
 
@@ -35,7 +37,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
-            for texts in chunks(batch.column(1), 2 * CHUNK_BYTES):
+            for texts in chunks(batch.column(1), SEGMENT_BYTES):
                 found = words(texts, ALPHANUMERIC)
                 order = np.argsort(found.hashes, kind="stable").astype(np.int32)
                 terms, first = np.unique(found.hashes[order], return_index=True)

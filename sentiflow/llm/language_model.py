@@ -42,7 +42,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in chunks(batch.column(0), 4 * CHUNK_BYTES):
+            for texts in chunks(batch.column(0), 16 * CHUNK_BYTES):
                 found, times = np.unique(np.concatenate([words(part, SPACED).hashes for part in _parts(texts)]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["word", "n"])
 
@@ -52,7 +52,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 def _parts(texts):
     """A group of texts in smaller groups, which keeps the arrays behind word hashing small."""
     column = pa.Array.from_buffers(pa.large_binary(), len(texts.bounds) - 1, [None, pa.py_buffer(texts.bounds), pa.py_buffer(texts.data)])
-    return chunks(column, CHUNK_BYTES // 4)
+    return chunks(column, CHUNK_BYTES)
 
 
 def encode(docs: DataFrame, head: np.ndarray, counts: np.ndarray) -> DataFrame:

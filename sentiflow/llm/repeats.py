@@ -29,7 +29,7 @@ from sentiflow.llm.bytewords import _BYTE_CODES, _ODD, Texts, chunks, mix
 LEAST_BYTES = 200
 ANCHOR_BYTES = 40
 #: Bytes of one text handled at once.
-SECTION_BYTES = 4 << 20
+SECTION_BYTES = 2 << 20
 #: Different blocks of one anchor that are compared in one suffix array; more are compared window by window.
 MOST_BLOCKS = 400
 

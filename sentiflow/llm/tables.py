@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sentiflow.session import run_folder
 from sentiflow.sources.tables import table_path
 
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of ``folder``."""
     return spark.read.parquet(table_path(folder, name))
