@@ -21,7 +21,7 @@ from sentiflow.llm import chains, tables
 from sentiflow.llm.bytewords import ALPHANUMERIC, Texts, chunks, subwords, words
 
 #: Most documents that the model is fitted to, and the longest text (characters) among them.
-TRAIN_DOCUMENTS = 1500
+TRAIN_DOCUMENTS = 800
 TRAIN_CHARACTERS = 100_000
 BUCKETS = 1 << 18
 GRAMS = (2, 3, 4)

@@ -27,7 +27,7 @@ SEQUENCE_TOKENS = 4096
 UNIT = 16
 END_ID = 2
 #: Words whose ids a task remembers.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 150_000
 
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, units int, part int, place bigint"
 
@@ -65,8 +65,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, keep_ids: bool = False) ->
     def pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, part, seen = WordTokenizer(tokenizer), TaskContext.get().partitionId(), Counter()
         for frame in frames:
-            for at in range(0, len(frame), 256):
-                some = frame.iloc[at:at + 256]
+            for at in range(0, len(frame), 64):
+                some = frame.iloc[at:at + 64]
                 rows = []
                 for doc_id, ids in zip(some["doc_id"], encoder.encode(some["text"].fillna("").tolist())):
                     ids = np.append(ids, np.array([END_ID], "<u4"))

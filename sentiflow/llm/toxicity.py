@@ -21,7 +21,7 @@ from sentiflow.llm import tables
 from sentiflow.llm.bytewords import ALPHANUMERIC, Texts, chunks, subwords, words
 
 #: Most labelled documents that the model is fitted to, and the longest text (characters) among them.
-TRAIN_DOCUMENTS = 4000
+TRAIN_DOCUMENTS = 3000
 TRAIN_CHARACTERS = 50_000
 BUCKETS = 1 << 17
 GRAMS = (3, 4, 5)
