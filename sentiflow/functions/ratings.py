@@ -75,6 +75,11 @@ def review_date_parts(review_time: Column | str = "reviewTime") -> dict[str, Col
     }
 
 
+def _utc_text(moment: Column) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss`` of a timestamp without zone; a cast leaves the session zone out of it."""
+    return F.replace(F.substring(moment.cast("string"), 1, 19), F.lit(" "), F.lit("T"))
+
+
 def iso_timestamp(stored: Column | str = "timestamp", epoch: Column | str = "unixReviewTime") -> Column:
     """Readable UTC time of a stored review.
 
@@ -86,10 +91,10 @@ def iso_timestamp(stored: Column | str = "timestamp", epoch: Column | str = "uni
     micros = F.unix_micros(ts)
     frac = F.pmod(micros, F.lit(1_000_000))
     stored_text = F.concat(
-        F.date_format(timestamp_to_utc(ts), "yyyy-MM-dd'T'HH:mm:ss"),
+        _utc_text(timestamp_to_utc(ts)),
         F.when(frac != 0, F.concat(F.lit("."), F.lpad(frac.cast("string"), 6, "0"))).otherwise(F.lit("")),
     )
-    epoch_text = F.concat(F.date_format(epoch_to_utc(_col(epoch)), "yyyy-MM-dd'T'HH:mm:ss"), F.lit("+00:00"))
+    epoch_text = F.concat(_utc_text(epoch_to_utc(_col(epoch))), F.lit("+00:00"))
     return F.when(ts.isNotNull(), stored_text).otherwise(epoch_text)
 
 

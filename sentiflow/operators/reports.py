@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sentiflow.functions import display
 from sentiflow.functions.ratings import period_start
+from sentiflow.session import run_folder
 
 SENTIMENTS = ("positive", "negative", "neutral")
 
@@ -76,9 +77,8 @@ def within_last(df: DataFrame, as_of: int, seconds: int = 86_400, col: str = "un
 
 
 def recent_product_sentiment(df: DataFrame, as_of: int, seconds: int = 86_400) -> DataFrame:
-    """``product_sentiment`` of the rows dated in the trailing window, largest first."""
-    return product_sentiment(within_last(df, as_of, seconds)).orderBy(F.desc("total_reviews"),
-                                                                      F.asc_nulls_first("asin"))
+    """``product_sentiment`` of the rows dated in the trailing window."""
+    return product_sentiment(within_last(df, as_of, seconds))
 
 
 def rank_rows(top: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
@@ -164,28 +164,43 @@ def product_sentiment_trend(df: DataFrame, k: int = 3, period: str = "month", pr
 def arrival_positions(df: DataFrame, order_col: str | list[str] = "ingest_seq", name: str = "pos") -> DataFrame:
     """Add the 0-based position of each row in ``order_col`` order, computed in parallel.
 
-    Rows are range-partitioned on the order columns and sorted within each
-    partition; a row's position is the number of rows in earlier partitions
-    plus its index inside its own partition.  Only one small row per
-    partition (its row count) is combined, so no single task sees the whole
-    table.  The order columns must be unique together.
+    Rows are range-partitioned on the order columns, sorted within each
+    partition and written once to the shared folder with their partition and
+    their index in it.  Counts and positions both come from that one copy, so
+    they always agree.  Only one small row per partition is combined; no
+    single task sees the whole table.  Select the needed columns first: all of
+    ``df`` is written.
     """
     cols = [order_col] if isinstance(order_col, str) else list(order_col)
-    ranged = (df.repartitionByRange(*cols)
-              .sortWithinPartitions(*cols)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_local", F.monotonically_increasing_id()
-                          - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    path = run_folder(df.sparkSession, "positions")
+    (df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+     .withColumn("_part", F.spark_partition_id())
+     .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
+     .write.parquet(path))
+    placed = df.sparkSession.read.parquet(path)
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     starts = sizes.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_start"))
     # One row per partition, so the offsets frame is bounded by the partition count.
-    return (ranged.join(F.broadcast(starts), "_part")
+    return (placed.join(F.broadcast(starts), "_part")
             .withColumn(name, F.coalesce(F.col("_start"), F.lit(0)) + F.col("_local"))
             .drop("_part", "_local", "_start"))
 
 
+def rows_at(df: DataFrame, positions: list[int], order_col: str = "ingest_seq") -> DataFrame:
+    """The rows of ``df`` at the few 0-based ``positions`` in ``order_col`` order, with that position as ``_pos``.
+
+    Only the order column is sorted; the rows themselves are fetched by a
+    filter on its values, which Parquet can prune with.  Its values must be unique.
+    """
+    placed = arrival_positions(df.select(order_col), order_col, "_pos").filter(F.col("_pos").isin(positions)).collect()
+    keys = df.sparkSession.createDataFrame([(r[order_col], r["_pos"]) for r in placed],
+                                           f"_key {df.schema[order_col].dataType.simpleString()}, _pos bigint")
+    chosen = df.filter(F.col(order_col).isin([r[order_col] for r in placed]))
+    return chosen.join(F.broadcast(keys), F.col(order_col) == F.col("_key")).drop("_key")
+
+
 # Pages this deep or shallower are cut with a distributed top-k; deeper ones use positions.
 TOP_K_PAGE_LIMIT = 10_000
 
@@ -198,8 +213,7 @@ def page(df: DataFrame, n: int = 1, per_page: int = 10, order_col: str = "ingest
     if first + per_page <= TOP_K_PAGE_LIMIT:
         rows = df.orderBy(order_col).offset(first).limit(per_page)
         return rows.withColumn("position", F.row_number().over(Window.orderBy(order_col)))
-    placed = arrival_positions(df, order_col, "_pos").filter(
-        (F.col("_pos") >= first) & (F.col("_pos") < first + per_page))
+    placed = rows_at(df, list(range(first, first + per_page)), order_col)
     return placed.withColumn("position", (F.col("_pos") - first + 1).cast("int")).drop("_pos")
 
 
@@ -255,7 +269,7 @@ def review_feed(df: DataFrame, cursor: int, keep: int = 10, order_col: str = "in
         head = df.orderBy(order_col).limit(deepest + 1)
         placed = head.withColumn("_pos", F.row_number().over(Window.orderBy(order_col)) - 1)
     else:
-        placed = arrival_positions(df, order_col, "_pos").filter(F.col("_pos").isin(sorted({p for _, p in wanted})))
+        placed = rows_at(df, sorted({p for _, p in wanted}), order_col)
     shown = placed.join(F.broadcast(polls), "_pos")
     return shown.select(
         (F.lit(cursor) - F.col("poll") + 1).cast("int").alias("slot"),

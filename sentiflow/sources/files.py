@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentiflow.schema import REVIEW
+from sentiflow.sources.messages import decode_reviews
 
 
 def read_reviews_csv(spark: SparkSession, path: str, schema: T.StructType = REVIEW) -> DataFrame:
@@ -18,14 +19,17 @@ def read_reviews_json(spark: SparkSession, path: str, schema: T.StructType = REV
                       on_error: str = "skip") -> DataFrame:
     """JSON Lines of reviews with a declared schema.
 
-    ``on_error="skip"`` drops lines that are not JSON objects (as a producer
-    does), ``"fail"`` aborts the whole read on the first bad line (as a bulk
-    loader does).
+    ``on_error="skip"`` drops lines that are not one JSON object (as a producer
+    does) and decodes the others as messages are decoded, so a rating such as
+    ``"4.0"`` is kept.  ``"fail"`` aborts the whole read on the first bad line
+    (as a bulk loader does).
     """
-    modes = {"skip": "DROPMALFORMED", "fail": "FAILFAST"}
-    if on_error not in modes:
-        raise ValueError(f"on_error must be one of {sorted(modes)}")
-    return spark.read.schema(schema).option("mode", modes[on_error]).json(path)
+    if on_error not in ("skip", "fail"):
+        raise ValueError("on_error must be 'skip' or 'fail'")
+    if on_error == "fail":
+        return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    decoded = decode_reviews(spark.read.text(path), keep=[])
+    return decoded.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 
 def texts_to_frame(spark: SparkSession, texts: list[str] | DataFrame, col: str = "text") -> DataFrame:

@@ -30,10 +30,17 @@ def _doc(value: Column) -> Column:
     return F.from_json(value, _TEXT_FIELDS, _JSON_OPTIONS)
 
 
+def _stands_alone(value: Column) -> Column:
+    """True when nothing follows the first JSON value: it is the only item of a list and fits in an object."""
+    items = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>", _JSON_OPTIONS)
+    inner = F.from_json(F.concat(F.lit('{"w":'), value, F.lit("}")), "`w` map<string, string>, `_corrupt` string", _JSON_OPTIONS)
+    return F.coalesce((F.size(items) == 1) & inner["w"].isNotNull() & inner["_corrupt"].isNull(), F.lit(False))
+
+
 def is_json_object(value: str = "value") -> Column:
-    """True when the value decodes as exactly one JSON object."""
+    """True when the value decodes as exactly one JSON object, with nothing after it."""
     doc = _doc(F.col(value))
-    return F.col(value).isNotNull() & doc.isNotNull() & doc["_corrupt"].isNull()
+    return F.col(value).isNotNull() & doc.isNotNull() & doc["_corrupt"].isNull() & _stands_alone(F.col(value))
 
 
 def reject_reason(value: str = "value") -> Column:
@@ -57,8 +64,8 @@ def decode_reviews(df: DataFrame, value: str = "value", keep: list[str] | None =
     keep = keep if keep is not None else ["msg_partition", "msg_offset", "msg_time"]
     doc = df.select(*keep, _doc(F.col(value)).alias("_d"),
                     F.from_json(F.col(value), "`unixReviewTime` bigint", _JSON_OPTIONS).alias("_t"),
-                    F.col(value).isNull().alias("_null"))
-    good = doc.filter(~F.col("_null") & F.col("_d").isNotNull() & F.col("_d._corrupt").isNull())
+                    (F.col(value).isNotNull() & _stands_alone(F.col(value))).alias("_alone"))
+    good = doc.filter(F.col("_alone") & F.col("_d").isNotNull() & F.col("_d._corrupt").isNull())
     overall = F.col("_d.overall")
     return good.select(
         *keep,

@@ -3,8 +3,7 @@
 Each write goes to its own ``batch=<name>`` sub-folder and replaces only that
 sub-folder, so retrying a batch rewrites the same files instead of adding
 rows: writes are idempotent without a table format.  Reading resolves the
-newest version of every review (``max_by`` on the version), which is one
-aggregation on the review id.
+newest scored version of every review with one aggregation on the review id.
 """
 
 from __future__ import annotations
@@ -66,11 +65,14 @@ def read_versions(spark: SparkSession, store: str) -> DataFrame:
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The current review rows: the newest version of each review id."""
+    """The current review rows: the newest scored version of each review id, or the newest one if none is scored.
+
+    A raw review written again, by a retry or a replay, so never hides scores that are stored already.
+    """
     versions = read_versions(spark, store)
     newest = versions.groupBy("review_id").agg(
         F.max_by(F.struct(*[c for c in versions.columns if c != "review_id"]),
-                 F.struct("version", "batch")).alias("_row"))
+                 F.struct(F.col("predicted_sentiment").isNotNull(), "version", "batch")).alias("_row"))
     return newest.select("review_id", "_row.*")
 
 

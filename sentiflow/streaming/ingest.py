@@ -8,7 +8,7 @@ replaces a folder named after the checkpoint and the batch id, so a batch
 that Spark re-runs after a failure rewrites the same files.  The checkpoint
 records progress, so a restart resumes where the last committed batch
 ended; a replay of the whole topic adds nothing because stored positions
-are skipped.
+are skipped, and scores what is still unscored.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ log = logging.getLogger(__name__)
 
 Scorer = Callable[[DataFrame], DataFrame]
 
+#: Messages that may fail to be scored one by one before a batch without any success is given up.
+MOST_LONE_FAILURES = 4
+
 
 def read_topic(spark: SparkSession, source: str, fmt: str = "parquet", options: dict[str, str] | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
@@ -77,10 +80,44 @@ def _position_filter(batch: DataFrame) -> F.Column:
     return cond
 
 
+def score_parts(rows: DataFrame, save: Callable[[DataFrame, str], None]) -> None:
+    """Call ``save(part, name)`` on all of ``rows``; when it fails, halve them until only failing messages are left out.
+
+    A message that fails alone is reported and passed over.  If
+    ``MOST_LONE_FAILURES`` messages fail alone before any part succeeds, the
+    fault isn't theirs: the error is raised, so that Spark runs the batch again.
+    """
+    lone, saved = 0, False
+
+    def attempt(part: DataFrame, name: str) -> None:
+        nonlocal lone, saved
+        try:
+            save(part, name)
+            saved = True
+            return
+        except Exception:
+            if part.count() > 1:
+                log.warning("scoring failed for part %r; trying its halves", name)
+            else:
+                lone += 1
+                if not saved and lone >= MOST_LONE_FAILURES:
+                    raise
+                log.exception("scoring failed for one message; it stays stored without scores")
+                return
+        half = F.pmod(F.xxhash64(F.lit(len(name)), *messages.MESSAGE_KEY), F.lit(2))
+        for side in (0, 1):
+            chosen = part.filter(half == side)
+            if not chosen.isEmpty():
+                attempt(chosen, f"{name}{side}")
+
+    attempt(rows, "")
+
+
 def batch_handler(store_path: str, rejects_path: str, checkpoint: str, scorer: Scorer | None = None,
                   log_path: str | None = None) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function that stores, scores and logs one micro-batch."""
     tag = _run_tag(checkpoint)
+    done = F.lit(True) if scorer is None else F.col("predicted_sentiment").isNotNull() | F.col("reviewText").isNull()
 
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -90,22 +127,24 @@ def batch_handler(store_path: str, rejects_path: str, checkpoint: str, scorer: S
             messages.malformed_messages(distinct).write.mode("overwrite").parquet(f"{rejects_path}/batch={name}")
             parsed = messages.decode_reviews(distinct)
             known = (store.read_versions(spark, store_path)
-                     .filter(~F.col("batch").startswith(name) & _position_filter(distinct))
+                     .filter(~F.col("batch").startswith(name) & _position_filter(distinct) & done)
                      .select("msg_partition", "msg_offset"))
             new = parsed.join(known, messages.MESSAGE_KEY, "left_anti").persist()
             keyed = (new.withColumn("review_id", store.store_id("msg_partition", "msg_offset"))
                      .withColumn("ingest_seq", store.message_seq()))
             store.write_batch(keyed.withColumn("version", F.lit(2 * epoch).cast("bigint")), store_path, f"{name}-raw")
             if scorer is not None:
-                try:
-                    scored = scorer(keyed).persist()
-                    store.write_batch(scored.withColumn("version", F.lit(2 * epoch + 1).cast("bigint")),
-                                      store_path, f"{name}-scored")
-                    if log_path:
-                        log_rows(scored).write.mode("overwrite").json(f"{log_path}/batch={name}")
-                    scored.unpersist()
-                except Exception:  # the raw reviews stay stored; the failure is reported, the stream goes on
-                    log.exception("scoring failed for batch %s; raw reviews kept unscored", name)
+                def save(part: DataFrame, part_name: str) -> None:
+                    scored = scorer(part).persist()
+                    try:
+                        store.write_batch(scored.withColumn("version", F.lit(2 * epoch + 1).cast("bigint")),
+                                          store_path, f"{name}-scored{part_name}")
+                        if log_path:
+                            log_rows(scored).write.mode("overwrite").json(f"{log_path}/batch={name}{part_name}")
+                    finally:
+                        scored.unpersist()
+
+                score_parts(keyed, save)
             new.unpersist()
         finally:
             distinct.unpersist()

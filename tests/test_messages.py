@@ -96,3 +96,16 @@ def test_compaction_keeps_current_rows(spark, small_dir):
     after = store.read_versions(spark, compacted).drop("batch")
     assert after.count() == before.count()
     assert after.exceptAll(before).count() == 0
+
+
+def test_text_after_the_object_is_malformed(spark, tmp_path):
+    """Made-up values: only exactly one JSON object is a message."""
+    from sentiflow.sources.files import read_reviews_json
+    good = ['{"asin":"P1"}', ' {"asin":"P2","overall":"4.0","style":{"a":[1,2]}} ', '{}']
+    bad = ['{"asin":"P1"} junk', '{"asin":"P1"}{"asin":"P2"}', '{"asin":"P1"},', '{"asin":"P1"},{"asin":"P2"}', '[{"asin":"P1"}]', 'word', '', '"text"', '7']
+    df = spark.createDataFrame([(v,) for v in good + bad], "value string")
+    assert [r.value for r in df.filter(messages.is_json_object()).collect()] == good
+    (tmp_path / "reviews.json").write_text("\n".join(good + bad))
+    read = read_reviews_json(spark, str(tmp_path / "reviews.json"))
+    assert read.count() == len(read.collect()) == 3
+    assert [r.overall for r in read.collect() if r.asin == "P2"] == [4.0]

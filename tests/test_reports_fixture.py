@@ -102,3 +102,20 @@ def test_positions_with_several_order_columns(spark):
     want = sorted((r.label, r.u) for r in df.collect())
     assert [p for p, _, _ in got] == list(range(3000))
     assert [(lab, u) for _, lab, u in got] == want
+
+
+def test_positions_hold_when_many_partitions_remain(spark, monkeypatch):
+    """Wide rows keep several partitions of uneven size; no row is lost and deep pages equal shallow ones."""
+    from pyspark.sql import functions as F
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "64k")
+    try:
+        df = spark.range(20_000).select((F.col("id") * 3).alias("ingest_seq"), F.repeat(F.lit("x"), 200).alias("reviewText")).repartition(7)
+        got = sorted((r.pos, r.ingest_seq) for r in reports.arrival_positions(df).select("pos", "ingest_seq").collect())
+        assert got == [(k, 3 * k) for k in range(20_000)]
+        for n in (1000, 1001):
+            rows = reports.page(df, n).orderBy("position").collect()
+            assert [(r.position, r.ingest_seq) for r in rows] == [(k + 1, 3 * (10 * (n - 1) + k)) for k in range(10)]
+    finally:
+        spark.conf.set(setting, before)

@@ -144,3 +144,17 @@ def test_period_start_ignores_session_zone(spark):
             ("2014-07-01", "2014-07-01", "2014-06-30")]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_timestamps_ignore_the_session_zone(spark):
+    """02:30 UTC falls into the hour that Los Angeles skips on this day."""
+    from pyspark.sql import functions as F
+    from sentiflow.functions.ratings import iso_timestamp
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.range(1).select(F.timestamp_seconds(F.lit(1772937000)).alias("timestamp"), F.lit(1772937000).alias("unixReviewTime"))
+        row = df.select(iso_timestamp().alias("a"), iso_timestamp(F.lit(None).cast("timestamp")).alias("b")).first()
+        assert (row.a, row.b) == ("2026-03-08T02:30:00", "2026-03-08T02:30:00+00:00")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
