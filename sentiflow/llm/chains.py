@@ -25,7 +25,7 @@ def forward(start: np.ndarray, moves: np.ndarray, fits: np.ndarray, bounds: np.n
 
     ``fits[i, s]`` is how well item i fits state s.  A sequence's likelihood is the product of its factors.
     """
-    states, factors = np.empty_like(fits), np.empty(len(fits))
+    states, factors = np.empty_like(fits), np.empty(len(fits), fits.dtype)
     firsts, steps = _steps(bounds)
     for step, reached in steps:
         at = firsts[:reached] + step

@@ -106,7 +106,10 @@ def train(encoded: DataFrame, head_counts: np.ndarray, states: int = STATES, rou
     emits = share[:, None] * np.exp(random.normal(0, 0.7, (size, states)))
     model = Model(np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states), emits / emits.sum(axis=0))
     for _ in range(rounds):
-        def expect(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
+        # Counting needs no more than single precision, which halves the memory that each step moves.
+        lean = Model(*(x.astype(np.float32) for x in (model.start, model.moves, model.emits)))
+
+        def expect(batches: Iterator[pa.RecordBatch], model: Model = lean) -> Iterator[pa.RecordBatch]:
             start, moves, emits = np.zeros(states), np.zeros((states, states)), np.zeros((size, states))
             for batch in batches:
                 for _, ids, bounds in _sequences(batch.column(0), 1 << 18):
