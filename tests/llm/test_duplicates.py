@@ -57,6 +57,19 @@ def test_maximal_repeats_list_all_members():
     assert found == {((0, 1, 2), 1, 4), ((0, 1), 2, 4), ((0, 2), 1, 5)} or found == {((0, 1, 2), 0, 4), ((0, 1), 2, 4), ((0, 2), 0, 5)}
 
 
+def crowd_groups(spark, module):
+    """Groups of ten pairs cut from one invented text; only the two of a pair share enough edits to be linked."""
+    base, rows = invented(3, 200).split(" "), []
+    for pair in range(10):
+        for one in range(2):
+            copy = list(base)
+            for edit in range(6):
+                copy[5 + 30 * edit + pair] = f"e{pair}x{edit}" if edit < 4 else f"own{pair}x{edit}x{one}"
+            rows.append((" ".join(copy), 2 * pair + one, 0, 0))
+    found = module.group_near_duplicates(spark.createDataFrame(rows, SCHEMA), size=4).collect()
+    return [row.component_id for row in sorted(found, key=lambda row: row.doc_id)]
+
+
 def test_groups_match_all_pairs(spark, texts):
     sets = []
     for text, *_ in texts:
@@ -73,6 +86,11 @@ def test_groups_match_all_pairs(spark, texts):
     assert sorted(tuple(r) for r in found.collect()) == expected
 
 
+def test_links_inside_a_crowd_are_found_by_their_shared_edits(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "HUBS", (1, 1))
+    assert crowd_groups(spark, near_duplicates) == [2 * pair for pair in range(10) for _ in range(2)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert repeats.remove_repeats(none).collect() == []
