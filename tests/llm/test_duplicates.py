@@ -91,6 +91,37 @@ def test_links_inside_a_crowd_are_found_by_their_shared_edits(spark, monkeypatch
     assert crowd_groups(spark, near_duplicates) == [2 * pair for pair in range(10) for _ in range(2)]
 
 
+def test_sides_joined_by_one_link_become_one_group(spark):
+    """Each invented family has two sides of twelve edited copies; only one copy of each side resembles the other side."""
+    rows = []
+    for family in range(12):
+        base = invented(100 + family, 200).split(" ")
+        for member in range(24):
+            side, copy = member % 2, list(base)
+            for k in range(4):
+                copy[10 + 20 * k] = f"side{side}x{k}"
+            edits = random.Random(1000 * family + member).sample(range(100, 190, 6), 2)
+            for at in edits:
+                copy[at] = f"own{member}x{at}"
+            if member in (10, 11):
+                for at in edits:
+                    copy[at] = base[at]
+                copy[195], copy[10 if member == 10 else 97] = "link", "side1x0" if member == 10 else "own"
+            rows.append((" ".join(copy), 24 * family + member, 0, 0))
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, SCHEMA), size=4).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: k - k % 24 for k in range(len(rows))}
+
+
+def test_blocks_of_a_list_all_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 2)
+    monkeypatch.setattr(near_duplicates, "PAIRS", 8)
+    lists = spark.createDataFrame([(7, k, 100, 0) for k in range(12)], "value long, id long, n long, place long")
+    group = {k: 0 if k < 5 else k - k % 2 for k in range(12)}
+    groups = spark.createDataFrame(list(group.items()), "id long, group long")
+    found = near_duplicates.member_pairs(lists, groups, 80).collect()
+    assert sorted(map(tuple, found)) == [(a, b) for a in range(12) for b in range(a + 1, 12) if group[a] != group[b]]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert repeats.remove_repeats(none).collect() == []
