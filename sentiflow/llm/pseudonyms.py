@@ -19,15 +19,32 @@ from sentiflow.llm import tables
 KEY_SETTING = "sentiflow.pseudonym.key"
 ROUNDS = 6
 
-#: Forms of personal data: mail addresses, card or account numbers, phone numbers, IPv4 addresses,
-#: dates, and credentials (access keys, passwords, tokens).
-EMAIL = r"[A-Za-z0-9._%+\-]+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+"
+#: Forms of personal data: mail addresses, card or account numbers, phone numbers, social security
+#: numbers, IPv4 addresses, dates, and credentials (access keys, passwords, tokens).
+EMAIL = r"(?:(?<![A-Za-z0-9._%+\-])|\G)[A-Za-z0-9._%+\-]++@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+"
 CARD = r"(?<![\d.])\d(?:[ \-]?\d){12,18}(?![\d])"
-PHONE = r"\+\d{1,3}[ \-]?(?:\(\d{3}\)|\d{3})[ \-]?\d{3}[ \-]?\d{4}(?!\d)"
+#: International numbers, in groups of 3, 3 and 4 digits or any other.
+WORLD_PHONE = (r"\+\d{1,3}[ \-]?(?:\(\d{3}\)|\d{3})[ \-]?\d{3}[ \-]?\d{4}(?!\d)"
+               r"|\+(?=(?:\D{0,2}\d){8})\d{1,3}(?:[ .\-]?\(\d{1,4}\))?(?:[ .\-]?\d{1,4}){2,5}(?!\d)")
+#: National numbers: an area code and 3 and 4 digits, or a leading 0 and at least 8 more digits.
+HOME_PHONE = (r"(?<![\d.+\-])(?:1[ .\-])?(?:\(\d{3}\)[ .\-]?|\d{3}[ .\-])\d{3}[ .\-]\d{4}(?![\d\-])"
+              r"|(?<![\d.,+\-/:])(?!000|\d{4}(?:[ \-]\d{4}){3}(?!\d))(?=\(?0(?:\D{0,2}\d){8})(?:\(0\d{1,4}\) ?|0\d{1,4}[ \-/])\d{2,8}(?:[ \-]\d{2,4}){0,3}(?!\d)")
+PHONE = f"{WORLD_PHONE}|{HOME_PHONE}"
+SOCIAL = r"(?<![\d\-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d\-])"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
-DATE = r"(?<![\d\-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d\-])"
-CREDENTIAL = r'AKIA[0-9A-Z]{16}|(?<=password=)[^\s"]+|(?<=token = ")[^"]+'
-ANY = "|".join((CREDENTIAL, EMAIL, PHONE, DATE, ADDRESS, CARD))
+ISO_DATE = r"(?<![\d\-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d\-])"
+_DAY, _MONTH = r"(?:0?[1-9]|[12]\d|3[01])", r"(?:0?[1-9]|1[0-2])"
+#: Day, month and year, or month, day and year.
+LOCAL_DATE = r"(?<![\d/.\-])(?:" + "|".join(
+    f"{first}{mark}{second}{mark}" for mark in ("/", r"\.", "-") for first, second in ((_DAY, _MONTH), (_MONTH, _DAY))) + r")(?:19|20)\d\d(?![\d/\-]|\.\d)"
+DATE = f"{ISO_DATE}|{LOCAL_DATE}"
+#: What a credential is called, up to its first character.
+NAMED = r"""(?i:passw(?:or)?d|passphrase|pwd|secret|token|(?:api|access|private|secret)[_ \-]?key)["']?\s{0,3}[=:]\s{0,3}"""
+CREDENTIAL = f"""AKIA[0-9A-Z]{{16}}|{NAMED}(?:"[^"]+|'[^']+|[^\\s"']+(?<![.,;:)]))"""
+ANY = "|".join((CREDENTIAL, EMAIL, DATE, SOCIAL, PHONE, ADDRESS, CARD))
+
+#: Calling codes of one or two digits; all others have three.
+CALLING_CODE = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
 
 #: Dates from 1900 to 2099: their number is 17 x 4297.
 FIRST_DAY = "1900-01-01"
@@ -89,8 +106,49 @@ def _refill(value: Column, digits: Column) -> Column:
         c.between("0", "9"), F.substring(d, F.length(_digits(F.substring(value, F.lit(1), at + 1))), F.lit(1))).otherwise(c)), ""))
 
 
-def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one piece of personal data, whose kind shows in its form."""
+def _phone(value: Column, key: str) -> Column:
+    """Calling code, or the 0 or 1 before an area code, stay, so a number has one pseudonym with and without them."""
+    digits = _digits(value)
+    code = F.when(value.startswith("+"), F.regexp_extract(digits, f"^(?:{CALLING_CODE})", 0)).otherwise(F.regexp_extract(digits, r"^(?:0|1(?=\d{10}$))", 0))
+    return _refill(value, _bind(code, lambda c: F.concat(c, permute_text(F.substring(digits, F.length(c) + 1, F.length(digits)), key))))
+
+
+def _social(value: Column, key: str) -> Column:
+    """Valid numbers lead to valid ones: areas 001 to 899 without 666, groups from 01, serials from 0001."""
+    part = F.transform(F.split(value, "-"), lambda x: x.cast("int"))
+    area = part[0] - F.when(part[0] > 666, 2).otherwise(1)
+    return _bind(permute_pair(area, (part[1] - 1) * 9999 + part[2] - 1, (898, 99 * 9999), key), lambda p: F.concat_ws(
+        "-", F.lpad((p["high"] + F.when(p["high"] >= 665, 2).otherwise(1)).cast("string"), 3, "0"),
+        F.lpad((F.floor(p["low"] / 9999) + 1).cast("string"), 2, "0"), F.lpad((p["low"] % 9999 + 1).cast("string"), 4, "0")))
+
+
+def _date(value: Column, key: str) -> Column:
+    """Null where the date doesn't exist.  03/04/1985 is read as 3 April, 03/14/1985 as 14 March."""
+    part = F.split(value, r"[/.\-]")
+    iso, month_first = F.length(part[0]) == 4, part[1].cast("int") > 12
+    day_text, month_text = (F.lpad(F.when(month_first, x).otherwise(y), 2, "0") for x, y in ((part[1], part[0]), (part[0], part[1])))
+    day = F.datediff(F.try_to_date(F.when(iso, value).otherwise(F.concat_ws("-", part[2], month_text, day_text)), "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
+    moved = permute_pair(F.floor(day / DAYS[1]), day % DAYS[1], DAYS, key)
+
+    def spelled(new: Column) -> Column:
+        def number(text: Column) -> Column:
+            return F.when(F.length(value) == 10, text).otherwise(text.cast("int").cast("string"))
+        year, month, day = (F.split(new, "-")[k] for k in range(3))
+        mark = F.substring(_bind(value, lambda v: F.regexp_replace(v, r"\d", "")), 1, 1)
+        return F.when(iso, new).when(month_first, F.concat(number(month), mark, number(day), mark, year)).otherwise(
+            F.concat(number(day), mark, number(month), mark, year))
+
+    return F.when(day.isNotNull(), _bind(_bind(moved, lambda p: F.date_format(
+        F.date_add(F.lit(FIRST_DAY).cast("date"), (p["high"] * DAYS[1] + p["low"]).cast("int")), "yyyy-MM-dd")), spelled))
+
+
+def pseudonym(found: Column, key: str) -> Column:
+    """The pseudonym of one piece of personal data, whose kind shows in its form; a credential's name stays."""
+    name = F.regexp_extract(found, f"""^{NAMED}["']?""", 0)
+    return _bind(name, lambda n: F.concat(n, _bind(F.substring(found, F.length(n) + 1, F.length(found)), lambda value: _replaced(value, n != "", key))))
+
+
+def _replaced(value: Column, credential: Column, key: str) -> Column:
     def whole(pattern: str) -> Column:
         return value.rlike(f"^(?:{pattern})$")
 
@@ -98,18 +156,14 @@ def pseudonym(value: Column, key: str) -> Column:
     body = F.substring(digits, F.lit(1), F.length(digits) - 1)
     card = _refill(value, F.when(check_digit(body) == F.substring(digits, -1, 1), _bind(permute_text(body, key), lambda b: F.concat(b, check_digit(b))))
                    .otherwise(permute_text(digits, key)))
-    # The country code of a phone number stays; its last ten digits are permuted.
-    phone = _refill(value, F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), permute_text(F.substring(digits, -10, 10), key)))
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
-    date = _bind(permute_pair(F.floor(day / DAYS[1]), day % DAYS[1], DAYS, key), lambda p: F.date_format(
-        F.date_add(F.lit(FIRST_DAY).cast("date"), (p["high"] * DAYS[1] + p["low"]).cast("int")), "yyyy-MM-dd"))
     part = F.split(value, r"\.")
     address = _bind(permute_pair(part[0].cast("int") * 256 + part[1].cast("int"), part[2].cast("int") * 256 + part[3].cast("int"), (65536, 65536), key),
                     lambda p: F.concat_ws(".", *((F.floor(x / 256) if top else x % 256).cast("string") for x in (p["high"], p["low"]) for top in (True, False))))
     mail = F.concat(permute_text(F.substring_index(value, "@", 1), key), F.lit("@"), F.substring_index(value, "@", -1))
-    return (F.when(whole(EMAIL), mail).when(whole(PHONE), phone).when(whole(DATE), F.coalesce(date, value))
-            .when(whole(ADDRESS), address).when(whole(CARD), card)
-            .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), permute_text(F.substring(value, 5, 1 << 20), key)))
+    return (F.when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), permute_text(F.substring(value, 5, 1 << 20), key)))
+            .when(credential, permute_text(value, key))
+            .when(whole(EMAIL), mail).when(whole(DATE), F.coalesce(_date(value, key), value)).when(whole(SOCIAL), _social(value, key))
+            .when(whole(PHONE), _phone(value, key)).when(whole(ADDRESS), address).when(whole(CARD), card)
             .otherwise(permute_text(value, key)))
 
 
@@ -123,7 +177,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     swapped = F.array_join(F.flatten(F.zip_with(
         F.split("text", ANY, -1), F.transform(found, lambda value: pseudonym(value, key)),
         lambda between, value: F.array(between, F.coalesce(value, F.lit(""))))), "")
-    marked = docs.withColumn("n_replaced", F.coalesce(F.regexp_count("text", F.lit(ANY)), F.lit(0)).cast("long"))
+    marked = docs.withColumn("n_replaced", F.coalesce(F.when(F.col("text").isNotNull(), F.size(found)), F.lit(0)).cast("long"))
     return marked.withColumn("text", F.when(F.col("n_replaced") > 0, swapped).otherwise(F.col("text")))
 
 

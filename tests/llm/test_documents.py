@@ -107,6 +107,42 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert re.fullmatch(r"born \d{4}-\d\d-\d\d, 2001-02-30", text[3]) and "2001-02-03" not in text[3]
 
 
+# Invented credentials and numbers, with the part that must go.
+PRIVATE = [('TOKEN = "9233abcd77"', "9233abcd77"), ('token="abc123"', "abc123"), ("password: hunter2.", "hunter2"), ("{'api_key': 'k3y v4lue'}", "k3y v4lue"),
+           ("DB_PASSWORD=s3cret,", "s3cret"), ("call (555) 123-4567 now", "(555) 123-4567"), ("555-123-4567", "555-123-4567"), ("+44 20 7946 0958", "20 7946 0958"),
+           ("020 7946 0958", "20 7946 0958"), ("+33 6 12 34 56 78.", "6 12 34 56 78"), ("is 123-45-6789", "123-45-6789"), ("born 03/04/1985.", "03/04/1985"),
+           ("on 12/25/1999", "12/25/1999"), ("am 3.4.1985 in", "3.4.1985")]
+
+
+@pytest.mark.parametrize("form", range(len(PRIVATE)))
+def test_every_form_is_replaced_within_its_place(replaced_forms, form):
+    text, private = PRIVATE[form]
+    found, n = replaced_forms[form]
+    before, after = text.split(private)
+    assert n == 1 and private not in found and found.startswith(before) and found.endswith(after)
+    middle = found[len(before):len(found) - len(after)]
+    assert re.sub("[a-z]", "a", re.sub(r"\d+", "0", middle)) == re.sub("[a-z]", "a", re.sub(r"\d+", "0", private))
+
+
+@pytest.fixture(scope="module")
+def replaced_forms(spark):
+    rows = spark.createDataFrame([(t, k) for k, (t, _) in enumerate(PRIVATE)], "text string, doc_id int")
+    return {r.doc_id: (r.text, r.n_replaced) for r in pseudonyms.pseudonymise(rows, "key").collect()}
+
+
+def test_one_value_has_one_pseudonym_in_all_spellings(spark, replaced_forms):
+    assert re.sub(r"\D", "", replaced_forms[5][0]) == re.sub(r"\D", "", replaced_forms[6][0])
+    assert re.sub(r"\D", "", replaced_forms[7][0])[2:] == re.sub(r"\D", "", replaced_forms[8][0])[1:]
+    assert [int(x) for x in re.findall(r"\d+", replaced_forms[11][0])] == [int(x) for x in re.findall(r"\d+", replaced_forms[13][0])]
+
+
+def test_other_numbers_stay(spark):
+    # Impossible dates and social security numbers, versions and sums, all made up.
+    texts = ["31/02/1985", "000-12-3456", "1.2.3", "10 000 000", "3/4", "token ring", "0.123456789", "2001-02-30"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r.text for r in pseudonyms.pseudonymise(rows, "key").collect()] == texts
+
+
 def test_permutations_are_one_to_one(spark):
     days = spark.range(17 * 4297).select(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")).cast("string").alias("text"))
     assert pseudonyms.pseudonymise(days, "k").distinct().count() == 17 * 4297
