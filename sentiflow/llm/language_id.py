@@ -20,8 +20,8 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from sentiflow.llm import chains, tables
 from sentiflow.llm.bytewords import ALPHANUMERIC, Texts, chunks, subwords, words
 
-#: Most documents that the model is fitted to, and the longest text (characters) among them.
-TRAIN_DOCUMENTS = 800
+#: Most documents of each language that the model is fitted to, and the longest text (characters) among them.
+TRAIN_DOCUMENTS = 200
 TRAIN_CHARACTERS = 100_000
 BUCKETS = 1 << 18
 GRAMS = (2, 3, 4)
@@ -125,9 +125,9 @@ def identify(docs: DataFrame, model: Tagger) -> DataFrame:
 
 
 def fit_on_sample(labelled: DataFrame) -> Tagger:
-    """Fit a tagger to at most ``TRAIN_DOCUMENTS`` rows of ``labelled`` (text, lang), chosen by a hash of the text."""
+    """Fit a tagger to at most ``TRAIN_DOCUMENTS`` different texts of each language in ``labelled`` (text, lang)."""
     usable = labelled.select("text", "lang").dropna().where(F.length("text") <= TRAIN_CHARACTERS)
-    sample = usable.orderBy(F.xxhash64("text"), "lang").limit(TRAIN_DOCUMENTS).toPandas()
+    sample = tables.sample_by_label(usable, "lang", TRAIN_DOCUMENTS).toPandas()
     return fit(sample["text"].tolist(), sample["lang"].tolist())
 
 

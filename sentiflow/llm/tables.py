@@ -1,8 +1,9 @@
-"""Reading tables, cutting lineage and joining on keys that may be hot."""
+"""Reading tables, cutting lineage, joining on keys that may be hot and sampling by label."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from sentiflow.session import run_folder
 from sentiflow.sources.tables import table_path
@@ -31,3 +32,18 @@ def join_hot(rows: DataFrame, facts: DataFrame, keys: list[str], how: str = "inn
     with the rows on the left, so a merge join is asked for.
     """
     return rows.join(facts.hint("merge"), keys, how)
+
+
+def sample_by_label(rows: DataFrame, label: str, most: int) -> DataFrame:
+    """Up to ``most`` different texts of every ``label`` in ``rows`` (text, label), chosen by a hash of the text.
+
+    Adds ``n_texts``, the number of different texts that have the label.  Only hashes are ranked,
+    first within 64 parts of a label, so no task ranks all of a frequent one.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64("text"))
+    part = F.pmod("_hash", F.lit(64))
+    different = hashed.select("_hash", label).distinct()
+    first = different.withColumn("_n", F.row_number().over(Window.partitionBy(label, part).orderBy("_hash"))).where(F.col("_n") <= most)
+    chosen = first.withColumn("_n", F.row_number().over(Window.partitionBy(label).orderBy("_hash"))).where(F.col("_n") <= most).drop("_n")
+    counted = chosen.join(different.groupBy(label).agg(F.count("*").alias("n_texts")), label)
+    return hashed.join(F.broadcast(counted), ["_hash", label]).dropDuplicates(["_hash", label]).orderBy("_hash", label).drop("_hash")

@@ -20,8 +20,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from sentiflow.llm import tables
 from sentiflow.llm.bytewords import ALPHANUMERIC, Texts, chunks, subwords, words
 
-#: Most labelled documents that the model is fitted to, and the longest text (characters) among them.
-TRAIN_DOCUMENTS = 3000
+#: Most documents of each label that the model is fitted to, and the longest text (characters) among them.
+TRAIN_DOCUMENTS = 1500
 TRAIN_CHARACTERS = 50_000
 BUCKETS = 1 << 17
 GRAMS = (3, 4, 5)
@@ -113,11 +113,18 @@ def score(docs: DataFrame, model: Classifier) -> DataFrame:
 
 
 def fit_on_sample(docs: DataFrame, labels: DataFrame) -> Classifier:
-    """Fit to at most ``TRAIN_DOCUMENTS`` of the labelled ``docs``, chosen by a hash of the text."""
+    """Fit to at most ``TRAIN_DOCUMENTS`` different texts of each label.
+
+    The sample holds more toxic texts than the corpus, so the offsets are moved to the corpus's shares.
+    """
     known = docs.select("doc_id", "text").dropna().where(F.length("text") <= TRAIN_CHARACTERS).join(
         labels.select("doc_id", "toxic").dropna(), "doc_id")
-    sample = known.select("text", "toxic").orderBy(F.xxhash64("text"), "toxic").limit(TRAIN_DOCUMENTS).toPandas()
-    return fit(sample["text"].tolist(), sample["toxic"].to_numpy(int))
+    sample = tables.sample_by_label(known.select("text", "toxic"), "toxic", TRAIN_DOCUMENTS).toPandas()
+    toxic = sample["toxic"].to_numpy(int)
+    model = fit(sample["text"].tolist(), toxic)
+    for label, rows in sample.groupby("toxic"):
+        model.offsets[int(label)] += np.log(rows["n_texts"].iloc[0] / len(rows))
+    return model
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

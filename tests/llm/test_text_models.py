@@ -79,3 +79,19 @@ def test_unseen_misspellings_are_toxic(spark):
     scored = toxicity.score(spark.createDataFrame(rows, "text string, toxic int"), model).collect()
     assert scored[0].score > scored[1].score and all(0 <= r.score <= 1 for r in scored)
     assert all(r.predicted == int(r.score >= 0.3) for r in scored)
+
+
+def test_rare_labels_and_copies_are_sampled(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAIN_DOCUMENTS", 10)
+    monkeypatch.setattr(toxicity, "TRAIN_DOCUMENTS", 10)
+    many, few = sentences("many", "abcdeo", 400), sentences("few", "uvwxyz", 3)
+    texts = [(t, 0) for t in many + many[:1] * 400] + [(t, 1) for t in few]
+    docs = spark.createDataFrame([(t, k, ("aa", "bb")[rare], rare) for k, (t, rare) in enumerate(texts)], "text string, doc_id long, lang string, toxic int")
+    seen = []
+    monkeypatch.setattr(language_id, "fit", lambda texts, labels: seen.append((texts, labels)))
+    language_id.fit_on_sample(docs)
+    monkeypatch.setattr(toxicity, "fit", lambda texts, labels: seen.append((texts, labels.tolist())) or toxicity.Classifier(None, None, np.zeros(2)))
+    offsets = toxicity.fit_on_sample(docs, docs).offsets
+    for texts, labels in seen:
+        assert len(set(texts)) == len(texts) == 13 and set(few) < set(texts) and len(set(labels)) == 2
+    assert np.allclose(offsets, [np.log(40), 0])
