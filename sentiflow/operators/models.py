@@ -13,7 +13,7 @@ from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, Li
                                        NaiveBayes, OneVsRest, RandomForestClassifier)
 from pyspark.ml.feature import IDF, HashingTF, IndexToString
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.operators import stages, words
@@ -99,12 +99,23 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def deploy(spark: SparkSession, registry: str, model_path: str) -> None:
+    """Make the saved model at ``model_path`` the one that ``deployed`` names; earlier ones stay on record."""
+    row = spark.createDataFrame([(model_path,)], "model string").withColumn("deployed_at", F.current_timestamp())
+    row.coalesce(1).write.mode("append").parquet(registry)
+
+
+def deployed(spark: SparkSession, registry: str) -> str:
+    """Path of the model deployed last."""
+    return spark.read.parquet(registry).agg(F.max_by("model", "deployed_at")).first()[0]
+
+
 def probabilities(col: str = "probability"):
     """Class probabilities of an ML vector column as ``array<double>``."""
     return vector_to_array(F.col(col), "float64")
 
 
-def score_reviews(df: DataFrame, model: PipelineModel, lexicon: DataFrame, key: str,
+def score_reviews(df: DataFrame, model: PipelineModel, lexicon: DataFrame, key: str | None,
                   text_col: str = "reviewText") -> DataFrame:
     """Score review bodies with a saved pipeline: sentiment, polarity, class index and probabilities.
 

@@ -1,32 +1,33 @@
-"""Exact nearest neighbours and distance-threshold joins in sparse TF-IDF space.
-
-Squared Euclidean distance is ``|q|^2 + |n|^2 - 2 q.n``.  TF-IDF weights are
-never negative, so two rows that share no bucket are exactly
-``sqrt(|q|^2 + |n|^2)`` apart and rows that share one are closer.  Dot products
-are therefore needed only for pairs that share a bucket, which an inverted
-index (a join on bucket) finds; each pair's partial products are summed by a
-map-side-combined aggregation.
-
-For the k nearest, the k labeled rows with the smallest norm are the best
-possible non-sharing neighbours of every query, so the candidates of a query
-are its sharing rows plus those k rows (a k-row frame, broadcast).  The
-per-query top k is a window with a rank limit, which Spark pre-filters
-inside each map task before the shuffle.
+"""Exact nearest neighbours and distance-threshold joins in TF-IDF space, block by block.
+
+Rows are sorted by the length of their vector and packed into blocks.  Two blocks are compared with
+one matrix product, which keeps only each query's nearest rows (or the pairs within reach), so what
+leaves a task is small however many pairs it looked at.  Lengths also tell which blocks can be
+skipped: vectors are at least as far apart as their lengths differ.
+
+Equal vectors are exactly 0 apart, and distances that differ by rounding alone count as ties.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentiflow.operators.features import vector_entries
+from sentiflow.operators.reports import arrival_positions
+from sentiflow.session import written
 
-
-def entries(df: DataFrame, key: str, vec_col: str = "tfidf") -> DataFrame:
-    """(key, bucket, weight) of the non-zero vector slots."""
-    return (df.select(key, F.explode(vector_entries(vec_col)).alias("_e"))
-            .select(key, F.col("_e.bucket").alias("bucket"), F.col("_e.value").alias("weight"))
-            .filter(F.col("weight") != 0))
+#: Rows packed into one block, and rows whose vectors a task opens at once.
+BLOCK_ROWS = 4096
+CHUNK_ROWS = 1024
+#: Block lengths looked at to find the blocks within reach.
+MOST_STARTS = 1000
+#: Squared distances are compared after rounding to this many decimal places.
+TIE_DECIMALS = 6
 
 
 def squared_norms(df: DataFrame, key: str, vec_col: str = "tfidf") -> DataFrame:
@@ -35,47 +36,107 @@ def squared_norms(df: DataFrame, key: str, vec_col: str = "tfidf") -> DataFrame:
                                       lambda acc, e: acc + e["value"] * e["value"]).alias("sq"))
 
 
-def shared_dots(q_entries: DataFrame, n_entries: DataFrame, q_key: str, n_key: str) -> DataFrame:
-    """(q_key, n_key, dot) for pairs sharing at least one bucket."""
-    q = q_entries.select(q_key, "bucket", F.col("weight").alias("_wq"))
-    n = n_entries.select(n_key, "bucket", F.col("weight").alias("_wn"))
-    return q.join(n, "bucket").groupBy(q_key, n_key).agg(F.sum(F.col("_wq") * F.col("_wn")).alias("dot"))
-
-
-def _distance(q_sq: str, n_sq: str, dot: str) -> F.Column:
-    d2 = F.col(q_sq) + F.col(n_sq) - 2 * F.coalesce(F.col(dot), F.lit(0.0))
-    return F.sqrt(F.greatest(d2, F.lit(0.0)))
+def _blocks(df: DataFrame, key: str, vec_col: str, rows: int) -> DataFrame:
+    """(block, least, most, keys, sizes, buckets, weights): rows of similar length, packed."""
+    opened = df.select(key, vector_entries(vec_col).alias("entries")).withColumn(
+        "length", F.sqrt(F.aggregate("entries", F.lit(0.0), lambda acc, e: acc + e["value"] * e["value"])))
+    placed = arrival_positions(opened, ["length", key], "pos").withColumn("block", F.floor(F.col("pos") / rows).cast("int"))
+    packed = placed.groupBy("block").agg(F.min("length").alias("least"), F.max("length").alias("most"),
+                                         F.collect_list(F.struct(key, "entries")).alias("rows"))
+    return written(packed.select(
+        "block", "least", "most", F.col(f"rows.{key}").alias("keys"), F.transform("rows", lambda row: F.size(row["entries"])).alias("sizes"),
+        F.flatten(F.transform("rows", lambda row: row["entries"]["bucket"])).alias("buckets"),
+        F.flatten(F.transform("rows", lambda row: row["entries"]["value"])).alias("weights")), "vector-blocks")
+
+
+def _dense(row: dict, prefix: str, width: int) -> tuple[np.ndarray, Iterator[tuple[int, np.ndarray]]]:
+    """A block's keys, and its vectors in chunks with the place of each chunk's first row."""
+    sizes = np.asarray(row[prefix + "sizes"])
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    buckets, weights = np.asarray(row[prefix + "buckets"], np.int64), np.asarray(row[prefix + "weights"], float)
+
+    def chunks() -> Iterator[tuple[int, np.ndarray]]:
+        for first in range(0, len(sizes), CHUNK_ROWS):
+            own = sizes[first:first + CHUNK_ROWS]
+            part = slice(ends[first], ends[first + len(own)])
+            vectors = np.zeros((len(own), width))
+            vectors[np.repeat(np.arange(len(own)), own), buckets[part]] = weights[part]
+            yield first, vectors
+
+    return np.asarray(row[prefix + "keys"]), chunks()
+
+
+def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """All squared distances; those that rounding could spoil are computed from the differences."""
+    lengths = (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1)
+    squared = lengths - 2 * (a @ b.T)
+    for i, j in zip(*np.nonzero(squared < 1e-6 * lengths)):
+        squared[i, j] = ((a[i] - b[j]) ** 2).sum()
+    return np.maximum(squared, 0)
+
+
+def _compared(met: DataFrame, schema: str, width: int, threshold: float, k: int | None) -> DataFrame:
+    """Pairs of each two blocks that met: the ``k`` nearest of every query, or all closer than ``threshold``."""
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [column.split()[0] for column in schema.split(", ")]
+        for batch in batches:
+            kinds = [batch.column(name).type.value_type for name in ("q_keys", "n_keys")]
+            for at in range(batch.num_rows):
+                row = {name: batch.column(name)[at].values.to_numpy(zero_copy_only=False) for name in batch.schema.names}
+                keys, queries = _dense(row, "q_", width)
+                for first, some in queries:
+                    others, chunks = _dense(row, "n_", width)
+                    for start, vectors in chunks:
+                        squared = _squared_distances(some, vectors).round(TIE_DECIMALS if k else 12)
+                        close = squared < threshold * threshold
+                        if k and k < squared.shape[1]:
+                            # Ties with the k-th are kept; they are settled by key.
+                            close &= squared <= np.partition(squared, k - 1, axis=1)[:, k - 1:k]
+                        i, j = np.nonzero(close)
+                        yield pa.RecordBatch.from_arrays([pa.array(keys[first + i], kinds[0]), pa.array(others[start + j], kinds[1]),
+                                                          pa.array(squared[i, j])], names)
+
+    return met.mapInArrow(pairs, schema)
+
+
+def _met(queries: DataFrame, neighbors: DataFrame, reach) -> DataFrame:
+    """Each query block beside every block of neighbours whose shortest vector is within ``reach``."""
+    q = queries.select("least", "most", *[F.col(c).alias("q_" + c) for c in ("keys", "sizes", "buckets", "weights")])
+    n = neighbors.select("block", *[F.col(c).alias("n_" + c) for c in ("keys", "sizes", "buckets", "weights")])
+    # Every so many blocks one start: enough to skip far ones, and a short list at any size.
+    count = neighbors.count()
+    step = count // MOST_STARTS + 1
+    starts = [row.least for row in neighbors.where(F.col("block") % step == 0).orderBy("least").select("least").collect()]
+    within = F.size(F.filter(F.array(*map(F.lit, starts)).cast("array<double>"), lambda start: start <= reach))
+    last = F.least(within * step, F.lit(count))
+    return (q.withColumn("block", F.explode(F.when(last > 0, F.sequence(F.lit(0), last - 1)))).join(n, "block")
+            .drop("block", "least", "most"))
+
+
+def _width(df: DataFrame, vec_col: str) -> int:
+    first = df.select(vec_col).first()
+    return first[0].size if first else 0
 
 
 def nearest(queries: DataFrame, neighbors: DataFrame, q_key: str, n_key: str, k: int = 5,
-            threshold: float = 100.0, vec_col: str = "tfidf") -> DataFrame:
+            threshold: float = 100.0, vec_col: str = "tfidf", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """(q_key, n_key, distance, rank): the ``k`` nearest neighbours closer than ``threshold``.
 
-    Ties go to the smaller neighbour key.  Exact: no pair is approximated.
-    Candidates are the pairs sharing a bucket plus, for every query, the k
-    smallest-norm neighbours, whose dot products come from a join against
-    that k-row broadcast pool (pool members are taken out of the sharing
-    pairs by a broadcast anti join, so the big dot aggregation runs once).
+    Exact; ties go to the smaller neighbour key.  Of neighbours with equal vectors only the ``k``
+    smallest keys can be among the nearest, so copies are dropped before any comparison.
     """
-    q_e = entries(queries, q_key, vec_col)
-    n_e = entries(neighbors, n_key, vec_col)
-    q_norm = squared_norms(queries, q_key, vec_col).withColumnRenamed("sq", "_q_sq")
-    n_norm = squared_norms(neighbors, n_key, vec_col).withColumnRenamed("sq", "_n_sq")
-    pool = F.broadcast(n_norm.orderBy("_n_sq", n_key).limit(k))
-    pool_e = n_e.join(pool.select(n_key), n_key, "left_semi")
-    pool_dots = shared_dots(q_e, F.broadcast(pool_e), q_key, n_key)
-    pool_list = pool.agg(F.collect_list(F.struct(n_key, "_n_sq")).alias("_pool")).scalar()
-    pool_pairs = (q_norm.select(q_key, "_q_sq", F.explode(pool_list).alias("_c"))
-                  .select(q_key, "_q_sq", F.col("_c")[n_key].alias(n_key), F.col("_c._n_sq").alias("_n_sq"))
-                  .join(pool_dots, [q_key, n_key], "left"))
-    sharing = (shared_dots(q_e, n_e, q_key, n_key).join(pool.select(n_key), n_key, "left_anti")
-               .join(q_norm, q_key).join(n_norm, n_key))
-    candidates = sharing.select(q_key, n_key, "_q_sq", "_n_sq", "dot").unionByName(
-        pool_pairs.select(q_key, n_key, "_q_sq", "_n_sq", "dot"))
-    scored = candidates.withColumn("distance", _distance("_q_sq", "_n_sq", "dot")).filter(
-        F.col("distance") < threshold)
-    rank = F.row_number().over(Window.partitionBy(q_key).orderBy("distance", n_key))
-    return scored.withColumn("rank", rank).filter(F.col("rank") <= k).select(q_key, n_key, "distance", "rank")
+    entries = F.xxhash64(vector_entries(vec_col))
+    copy = F.row_number().over(Window.partitionBy("_vector").orderBy(n_key))
+    pool = neighbors.select(n_key, vec_col, entries.alias("_vector")).withColumn("_copy", copy).where(F.col("_copy") <= k)
+    q, n = _blocks(queries, q_key, vec_col, block_rows), _blocks(pool, n_key, vec_col, block_rows)
+    # The k shortest neighbours are within sqrt(|q|^2 + |n|^2), as weights are never negative.
+    shortest = F.coalesce(F.lit(squared_norms(pool, n_key, vec_col).orderBy("sq").limit(k).agg(F.max("sq")).first()[0]), F.lit(0.0))
+    reach = F.col("most") + F.sqrt(F.col("most") * F.col("most") + shortest) + 1e-6
+    schema = f"{q_key} {queries.schema[q_key].dataType.simpleString()}, {n_key} {neighbors.schema[n_key].dataType.simpleString()}, squared double"
+    found = _compared(_met(q, n, reach), schema, _width(queries, vec_col), threshold, k)
+    rank = F.row_number().over(Window.partitionBy(q_key).orderBy("squared", n_key))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select(q_key, n_key, F.sqrt("squared").alias("distance"), "rank")
 
 
 def upper_median_vote(nearest_rows: DataFrame, q_key: str, label_col: str, out_col: str = "vote") -> DataFrame:
@@ -87,29 +148,9 @@ def upper_median_vote(nearest_rows: DataFrame, q_key: str, label_col: str, out_c
 
 
 def pairs_within(queries: DataFrame, neighbors: DataFrame, q_key: str, n_key: str,
-                 threshold: float = 100.0, vec_col: str = "tfidf", band_width: float | None = None) -> DataFrame:
-    """(q_key, n_key, distance) of every pair closer than ``threshold``, exactly.
-
-    Pairs whose squared norms sum below ``threshold^2`` are within range
-    whatever they share; they are found by a band join on squared norms (an
-    equi-join on the band number after each query row lists the bands it can
-    reach), so the work grows with the answer.  Other pairs can only be in
-    range through a large dot product and are taken from the sharing pairs.
-    """
-    t2 = threshold * threshold
-    width = band_width or t2 / 64.0
-    q_norm = squared_norms(queries, q_key, vec_col).withColumnRenamed("sq", "_q_sq")
-    n_norm = squared_norms(neighbors, n_key, vec_col).withColumnRenamed("sq", "_n_sq")
-    dots = shared_dots(entries(queries, q_key, vec_col), entries(neighbors, n_key, vec_col), q_key, n_key)
-    bands = n_norm.filter(F.col("_n_sq") < t2).withColumn("_band", F.floor(F.col("_n_sq") / width).cast("int"))
-    reach = (q_norm.filter(F.col("_q_sq") < t2)
-             .withColumn("_band", F.explode(F.sequence(F.lit(0), F.floor((t2 - F.col("_q_sq")) / width).cast("int")))))
-    light = (reach.join(bands, "_band").filter(F.col("_q_sq") + F.col("_n_sq") < t2)
-             .select(q_key, n_key, "_q_sq", "_n_sq"))
-    light = light.join(dots, [q_key, n_key], "left")
-    heavy = (dots.join(q_norm, q_key).join(n_norm, n_key)
-             .filter(F.col("_q_sq") + F.col("_n_sq") >= t2)
-             .select(q_key, n_key, "_q_sq", "_n_sq", "dot"))
-    both = light.unionByName(heavy)
-    return (both.withColumn("distance", _distance("_q_sq", "_n_sq", "dot"))
-            .filter(F.col("distance") < threshold).select(q_key, n_key, "distance"))
+                 threshold: float = 100.0, vec_col: str = "tfidf", block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """(q_key, n_key, distance) of every pair closer than ``threshold``, exactly."""
+    q, n = _blocks(queries, q_key, vec_col, block_rows), _blocks(neighbors, n_key, vec_col, block_rows)
+    schema = f"{q_key} {queries.schema[q_key].dataType.simpleString()}, {n_key} {neighbors.schema[n_key].dataType.simpleString()}, squared double"
+    found = _compared(_met(q, n, F.col("most") + threshold), schema, _width(queries, vec_col), threshold, None)
+    return found.select(q_key, n_key, F.sqrt("squared").alias("distance"))

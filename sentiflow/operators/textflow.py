@@ -42,6 +42,12 @@ def training_tokens(records: DataFrame, stop_words: DataFrame | list[str], lemma
     return words.lemmatize(staged, lemmas, "words", output_col, key)
 
 
+def body_words(df: DataFrame, stop_words: DataFrame | list[str], text_col: str = "reviewText") -> DataFrame:
+    """Add ``words`` and ``bigrams`` of a review body by the serving rules, without its polarity."""
+    staged = with_words(processed(df.withColumn("_body", F.coalesce(F.col(text_col), F.lit(""))), stop_words, "_body"))
+    return staged.drop("_body", "cleaned_text", "processed_text")
+
+
 def serving_features(df: DataFrame, stop_words: DataFrame | list[str], lexicon: DataFrame,
                      text_col: str = "reviewText", key: str | None = None) -> DataFrame:
     """Serving-time columns of a review body: cleaned, processed, polarity, words, bigrams."""

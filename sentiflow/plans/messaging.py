@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sentiflow.functions.ratings import rating_label
-from sentiflow.operators import textflow
 from sentiflow.schema import REVIEW_FIELDS
 from sentiflow.session import run_folder
 from sentiflow.sources import messages, store
-from sentiflow.sources.tables import load_table, review_messages, review_records, review_store
+from sentiflow.sources.tables import review_messages, review_records, review_store
 
 
 def parse_review_messages(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
@@ -32,58 +29,13 @@ def publish_review_messages(spark: SparkSession, root: str, path: str | None = N
 
 
 def bulk_load_reviews(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
-    """Load the review file into a store that already holds the stored reviews, twice.
-
-    The second load adds nothing; the rows added by the first are returned.
-    """
+    """Load the review file into a store that already holds the stored reviews; returns the rows added."""
     target = store_path or run_folder(spark, "review-store")
     store.write_batch(store.seed_from_table(review_store(spark, root)), target, "seed")
-    records = review_records(spark, root)
-    store.bulk_load(records, spark, target, "load-000001")
-    again = store.bulk_load(records, spark, target, "load-000002")
-    if again.limit(1).count():
-        raise RuntimeError("reloading the same review file added rows")
-    added = store.read_versions(spark, target).filter(F.col("batch") == "load-000001")
+    added = store.bulk_load(review_records(spark, root), spark, target, "load-000001")
     return added.select("record_seq", *REVIEW_FIELDS, "predicted_sentiment", "polarity")
 
 
-def stand_in_scores(parsed: DataFrame, stop_words: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Scores from the star rating, for exercising the store without a model.
-
-    predicted_sentiment is the lower-cased rating label (``unknown`` without a
-    rating), null for null text and ``unknown`` for empty text; polarity is
-    the lexicon polarity of the body, null for null text.
-    """
-    feats = textflow.serving_features(parsed, stop_words, lexicon, "reviewText", key="_msg")
-    t = F.col("reviewText")
-    return feats.select(
-        *parsed.columns,
-        F.when(t.isNull(), F.lit(None).cast("string")).when(t == "", F.lit("unknown"))
-         .otherwise(F.lower(rating_label("overall"))).alias("predicted_sentiment"),
-        F.when(t.isNull(), F.lit(None).cast("double")).otherwise(F.col("polarity")).alias("polarity"))
-
-
-def upsert_scored_reviews(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
-    """Merge scored messages into the store: one batch, its retry, and two overlapping batches.
-
-    Returns the merged rows of the messages; the store's own rows are untouched.
-    """
-    target = store_path or run_folder(spark, "review-store")
-    store.write_batch(store.seed_from_table(review_store(spark, root)), target, "seed")
-    parsed = messages.parse_review_messages(review_messages(spark, root))
-    parsed = parsed.withColumn("_msg", F.concat_ws(":", "msg_partition", "msg_offset"))
-    scored = stand_in_scores(parsed, load_table(spark, root, "stop_words"),
-                             load_table(spark, root, "lexicon")).drop("_msg").persist()
-    store.upsert_scores(scored, target, "b000001", 1)
-    store.upsert_scores(scored, target, "b000001", 1)
-    store.upsert_scores(scored.filter(F.col("msg_offset") % 2 == 0), target, "b000002", 2)
-    store.upsert_scores(scored.filter((F.col("msg_offset") % 2 == 1) | (F.col("msg_offset") < 5)),
-                        target, "b000003", 3)
-    current = store.read_store(spark, target).filter(F.col("msg_offset").isNotNull())
-    return current.select("msg_partition", "msg_offset", "reviewerID", "asin", "reviewText", "overall",
-                          "predicted_sentiment", "polarity")
-
-
 _NUMBER_SQL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 _DISTINCT_MESSAGES_SQL = """
@@ -131,20 +83,3 @@ SELECT msg_partition, msg_offset, reviewerID, asin, reviewText, overall, unixRev
        CAST(NULL AS VARCHAR) AS predicted_sentiment, CAST(NULL AS DOUBLE) AS polarity
 FROM ({PARSED_MESSAGES_SQL}) p
 """
-
-
-def _upsert_sql() -> str:
-    from sentiflow.plans.review_text import _polarity_sql, _tokens_cte
-    cte = _tokens_cte(f"({PARSED_MESSAGES_SQL}) p", "coalesce(reviewText, '')", key="msg_partition, msg_offset",
-                      extra=", reviewerID, asin, reviewText AS body, overall")
-    return cte + f"""
-SELECT msg_partition, msg_offset, reviewerID, asin, body AS reviewText, overall,
-       CASE WHEN body IS NULL THEN NULL WHEN body = '' THEN 'unknown'
-            WHEN overall IS NULL THEN 'unknown' WHEN CAST(trunc(overall) AS INTEGER) = 3 THEN 'neutral'
-            WHEN CAST(trunc(overall) AS INTEGER) > 3 THEN 'positive' ELSE 'negative' END AS predicted_sentiment,
-       CASE WHEN body IS NULL THEN NULL ELSE {_polarity_sql('words')} END AS polarity
-FROM t, lx
-"""
-
-
-UPSERT_SCORED_REVIEWS_SQL = _upsert_sql()

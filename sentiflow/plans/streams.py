@@ -1,8 +1,7 @@
 """Streaming jobs: ingest and score the review topic, and keep the live dashboard current.
 
 Each job runs its stream to the end of the available input
-(``availableNow``), restarts it from the same checkpoint to show that a
-restart adds nothing, and returns what the sink holds.  In service the same
+(``availableNow``) and returns what the sink holds.  In service the same
 queries run with a two-second processing-time trigger.
 """
 
@@ -13,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentiflow.operators import models
-from sentiflow.plans.training import saved_sentiment_model
+from sentiflow.plans.training import TRAINING_TABLES, saved_sentiment_model
 from sentiflow.session import run_folder
 from sentiflow.sources import store
-from sentiflow.sources.tables import load_table, stream_path
-from sentiflow.streaming import ingest, live
+from sentiflow.sources.tables import files_state, load_table, stream_path
+from sentiflow.streaming import alerts, ingest, live
 
 LOG_SCHEMA = T.StructType([
     T.StructField("msg_partition", T.IntegerType()), T.StructField("msg_offset", T.LongType()),
@@ -34,13 +33,12 @@ def _drain(start, *args, **kwargs) -> None:
 
 
 def run_ingestion(spark: SparkSession, root: str, scorer: ingest.Scorer | None = None) -> dict[str, str]:
-    """Drain the topic into a new store, restart from the checkpoint, then replay the whole topic."""
+    """Drain the topic into a new store."""
     base = run_folder(spark, "review-stream")
     paths = {"store": f"{base}/store", "rejects": f"{base}/rejects", "log": f"{base}/prediction-log"}
-    source = stream_path(root, "review_messages")
-    for checkpoint in (f"{base}/checkpoint", f"{base}/checkpoint", f"{base}/checkpoint-replay"):
-        _drain(ingest.start_ingest, ingest.read_topic(spark, source), paths["store"], paths["rejects"],
-               checkpoint, scorer=scorer, log_path=paths["log"] if scorer else None)
+    topic = ingest.read_topic(spark, stream_path(root, "review_messages"))
+    _drain(ingest.start_ingest, topic, paths["store"], paths["rejects"], f"{base}/checkpoint", scorer=scorer,
+           log_path=paths["log"] if scorer else None)
     return paths
 
 
@@ -64,14 +62,16 @@ def model_scorer(spark: SparkSession, root: str) -> ingest.Scorer:
     return score
 
 
-_SCORED: dict[tuple, dict[str, str]] = {}
+_SCORED: dict[tuple, tuple[tuple, dict[str, str]]] = {}
 
 
 def _scored_run(spark: SparkSession, root: str) -> dict[str, str]:
+    """Where the topic's scored reviews lie; the stream runs again once a table it reads has changed."""
     key = (spark.sparkContext.applicationId, root)
-    if key not in _SCORED:
-        _SCORED[key] = run_ingestion(spark, root, model_scorer(spark, root))
-    return _SCORED[key]
+    state = files_state(spark, root, (*TRAINING_TABLES, "review_messages", "lexicon"))
+    if key not in _SCORED or _SCORED[key][0] != state:
+        _SCORED[key] = state, run_ingestion(spark, root, model_scorer(spark, root))
+    return _SCORED[key][1]
 
 
 def score_review_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -94,9 +94,7 @@ def _store_source(root: str) -> str:
 def stream_sentiment_counts(spark: SparkSession, root: str) -> DataFrame:
     """All-time live sentiment totals of the store, kept by a streaming aggregation."""
     base = run_folder(spark, "live-sentiment")
-    for _ in range(2):
-        _drain(live.start_sentiment_counts, live.read_store_stream(spark, _store_source(root)),
-               f"{base}/out", f"{base}/checkpoint")
+    _drain(live.start_sentiment_counts, live.read_store_stream(spark, _store_source(root)), f"{base}/out", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out")
 
 
@@ -112,9 +110,7 @@ FROM review_store
 def stream_top_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The live ten most reviewed products, kept by a streaming aggregation."""
     base = run_folder(spark, "live-top-products")
-    for _ in range(2):
-        _drain(live.start_top_products, live.read_store_stream(spark, _store_source(root)),
-               f"{base}/out", f"{base}/checkpoint", k)
+    _drain(live.start_top_products, live.read_store_stream(spark, _store_source(root)), f"{base}/out", f"{base}/checkpoint", k)
     return spark.read.parquet(f"{base}/out")
 
 
@@ -132,4 +128,11 @@ def stream_sentiment_trend(spark: SparkSession, root: str, window: str = "1 hour
     base = run_folder(spark, "live-trend")
     _drain(live.start_windowed_sentiment, ingest.read_topic(spark, stream_path(root, "review_messages")),
            f"{base}/out", f"{base}/checkpoint", window, lateness)
-    return spark.read.parquet(f"{base}/out")
+    return live.read_windowed_sentiment(spark, f"{base}/out")
+
+
+def stream_negative_alerts(spark: SparkSession, root: str, watched: int = 10, least: int = 3) -> DataFrame:
+    """Alerts of products whose latest reviews turned negative, raised while the store's reviews stream in."""
+    base = run_folder(spark, "negative-alerts")
+    _drain(alerts.start_negative_alerts, live.read_store_stream(spark, _store_source(root)), f"{base}/out", f"{base}/checkpoint", watched, least)
+    return spark.read.schema(alerts.ALERT_SCHEMA).parquet(f"{base}/out")

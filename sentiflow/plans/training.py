@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -21,9 +22,16 @@ from pyspark.sql import types as T
 
 from sentiflow.functions.ratings import rating_label, training_text
 from sentiflow.operators import features, metrics, models, neighbors, sampling, words
-from sentiflow.session import run_folder
+from sentiflow.schema import REVIEW_FIELDS
+from sentiflow.session import run_folder, written
 from sentiflow.sources import files
-from sentiflow.sources.tables import load_table, review_records, review_store
+from sentiflow.sources.tables import files_state, load_table, review_records, review_store
+
+
+#: Tables that a trained model depends on.
+TRAINING_TABLES = ("review_records", "stop_words", "lemmas")
+#: Parts of the labeled reviews that are predicted by a model trained on the others.
+FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -41,6 +49,11 @@ def labeled_reviews(records: DataFrame) -> DataFrame:
     return features.labeled(records).withColumn("text", training_text("reviewText", "summary"))
 
 
+def fold_of(seed: int, folds: int = FOLDS) -> F.Column:
+    """A fold from 1 to ``folds``, the same for reviews equal in all review fields."""
+    return F.floor(sampling.hash_uniform(seed + 1, *REVIEW_FIELDS) * folds + 1).cast("int")
+
+
 def index_column(labels: list[str], label_col: str = "label") -> F.Column:
     """The class index of a label name, given the fitted label order."""
     expr = F.lit(None).cast("double")
@@ -59,6 +72,7 @@ class TrainingRun:
 
     def __init__(self, spark: SparkSession, root: str, config: TrainingConfig = TrainingConfig()):
         self.spark, self.root, self.config = spark, root, config
+        self.saved_model: str | None = None
         records = review_records(spark, root)
         self.stop_words = words.word_list(load_table(spark, root, "stop_words"))
         lemmas = load_table(spark, root, "lemmas") if config.lemmatize else None
@@ -67,14 +81,16 @@ class TrainingRun:
         self.labels = StringIndexer(inputCol="label", outputCol="label_index",
                                     stringOrderType="frequencyDesc").fit(labeled).labels
         self.tagged = sampling.assign_split(labeled, config.weights, config.seed)
-        rows = self.tagged.select("record_seq", "label", "split", "text", "overall")
+        rows = self.tagged.select("record_seq", "label", "split", "text", "unixReviewTime", fold_of(config.seed).alias("fold"))
         # One text pass for all labeled rows; the IDF sees the training split only.
         self.featurizer, featurized = models.fit_featurizer(rows, self.stop_words, lemmas,
                                                             fit_rows=F.col("split") == "train")
         # Every model reads these rows many times; they come from the checkpointed term
         # counts, so a lost executor costs a re-read, not a re-featurization.
-        self.featurized = featurized.select(
-            "record_seq", "label", index_column(self.labels).alias("label_index"), "split", "tfidf").persist()
+        indexed = featurized.withColumn("label_index", index_column(self.labels))
+        self.featurized = indexed.select("record_seq", "label", "label_index", "split", "tfidf").persist()
+        #: The same rows with their plain term counts, for models that weight terms by other rows.
+        self.counts = indexed.select("record_seq", "label", "label_index", "split", "fold", "unixReviewTime", "raw_features")
         self.train_balanced = sampling.oversample(
             self.featurized.filter(F.col("split") == "train"), "label", config.seed, config.balance,
             key=["record_seq"]).persist()
@@ -89,6 +105,27 @@ class TrainingRun:
         fitted = models.classifier(name).fit(self.train_balanced)
         return fitted, time.perf_counter() - start
 
+    def unigram_counts(self) -> DataFrame:
+        """The rows of ``counts`` with single tokens counted instead of bigrams."""
+        lemmas = load_table(self.spark, self.root, "lemmas") if self.config.lemmatize else None
+        _, featurized = models.fit_featurizer(self.tagged.select("record_seq", "label", "split", "text"), self.stop_words, lemmas,
+                                              num_features=features.UNIGRAM_BUCKETS, n=1)
+        return featurized.select("record_seq", "label", index_column(self.labels).alias("label_index"), "split", "raw_features")
+
+    def scoring_model(self, fitted: PipelineModel) -> PipelineModel:
+        """The artefact that scores plain text with a model of ``fit_on``."""
+        idf, classifier = fitted.stages
+        return models.scoring_model(PipelineModel(stages=self.featurizer.stages[:-1] + [idf]), classifier, self.labels)
+
+    def fit_on(self, counts: DataFrame) -> PipelineModel:
+        """IDF and logistic model that see only ``counts``, some rows of ``self.counts``, which are balanced for the fit."""
+        idf = features.fit_idf(counts)
+        balanced = sampling.oversample(idf.transform(counts), "label", self.config.seed, self.config.balance, key=["record_seq"]).persist()
+        try:
+            return PipelineModel(stages=[idf, models.classifier("logistic").fit(balanced)])
+        finally:
+            balanced.unpersist()
+
     def predict(self, fitted, split: str = "test", with_probability: bool = True) -> DataFrame:
         """record_seq, true label, predicted label name (and probabilities in label order)."""
         out = fitted.transform(self.split_rows(split))
@@ -115,27 +152,29 @@ class TrainingRun:
         self.featurized.unpersist()
 
 
-_RUNS: dict[tuple, TrainingRun] = {}
-_SAVED: dict[tuple, str] = {}
+_RUNS: dict[tuple, tuple[tuple, TrainingRun]] = {}
 
 
 def training_run(spark: SparkSession, root: str, config: TrainingConfig = TrainingConfig()) -> TrainingRun:
-    """The training set-up of ``root``, built once per session and reused by the model jobs."""
+    """The training set-up of ``root``, reused by the model jobs until one of its tables changes."""
     key = (spark.sparkContext.applicationId, root, config)
-    if key not in _RUNS:
-        _RUNS[key] = TrainingRun(spark, root, config)
-    return _RUNS[key]
+    state = files_state(spark, root, TRAINING_TABLES)
+    known = _RUNS.get(key)
+    if known is None or known[0] != state:
+        if known is not None:
+            known[1].release()
+        _RUNS[key] = state, TrainingRun(spark, root, config)
+    return _RUNS[key][1]
 
 
 def saved_sentiment_model(spark: SparkSession, root: str, config: TrainingConfig = TrainingConfig()) -> str:
     """Path of the saved logistic scoring pipeline trained on ``root`` (trained on first use)."""
-    key = (spark.sparkContext.applicationId, root, config)
-    if key not in _SAVED:
-        run = training_run(spark, root, config)
+    run = training_run(spark, root, config)
+    if run.saved_model is None:
         fitted, _ = run.fit("logistic")
         model = models.scoring_model(run.featurizer, fitted, run.labels)
-        _SAVED[key] = models.save_model(model, run_folder(spark, "sentiment-model"))
-    return _SAVED[key]
+        run.saved_model = models.save_model(model, run_folder(spark, "sentiment-model"))
+    return run.saved_model
 
 
 def train_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
@@ -210,8 +249,7 @@ def fit_naive_bayes_sentiment(spark: SparkSession, root: str, save_to: str | Non
     labels = StringIndexer(inputCol="label", outputCol="label_index").fit(labeled).labels
     featurizer, featurized = models.fit_featurizer(labeled.select("record_seq", "label", "text"), stop_words,
                                                    load_table(spark, root, "lemmas"))
-    featurized = featurized.select("record_seq", "label", index_column(labels).alias("label_index"),
-                                   "tfidf").persist()
+    featurized = written(featurized.select("record_seq", "label", index_column(labels).alias("label_index"), "tfidf"), "weighted-terms")
     fitted = models.classifier("naive_bayes").fit(featurized)
     models.save_model(models.scoring_model(featurizer, fitted, labels), save_to or run_folder(spark, "naive-bayes"))
     return naive_bayes_parameters(featurized)

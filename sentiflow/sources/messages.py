@@ -23,7 +23,7 @@ _TEXT_FIELDS = ", ".join(f"`{f}` string" for f in REVIEW_FIELDS) + ", `_corrupt`
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A JSON number's text, or a string holding a plain decimal number such as "4.0".
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _doc(value: Column) -> Column:
@@ -70,7 +70,7 @@ def decode_reviews(df: DataFrame, value: str = "value", keep: list[str] | None =
     return good.select(
         *keep,
         *[F.col("_d." + f).alias(f) for f in ("reviewerID", "asin", "reviewerName", "helpful", "reviewText")],
-        F.when(F.trim(overall).rlike(_NUMBER), F.trim(overall).try_cast("double")).alias("overall"),
+        F.when(F.trim(overall).rlike(NUMBER), F.trim(overall).try_cast("double")).alias("overall"),
         F.col("_d.summary").alias("summary"),
         F.col("_t.unixReviewTime").alias("unixReviewTime"),
         F.col("_d.reviewTime").alias("reviewTime"),

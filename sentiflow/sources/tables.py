@@ -15,6 +15,17 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def files_state(spark: SparkSession, root: str, names: tuple[str, ...]) -> tuple:
+    """Name, size and modification time of every file of the tables, which differ once a table is rewritten."""
+    jvm = spark.sparkContext._jvm
+    found = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        for file in path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path):
+            found.append((name, file.getPath().getName(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``name`` from ``root`` with its declared schema."""
     reader = spark.read

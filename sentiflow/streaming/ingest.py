@@ -126,12 +126,12 @@ def batch_handler(store_path: str, rejects_path: str, checkpoint: str, scorer: S
         try:
             messages.malformed_messages(distinct).write.mode("overwrite").parquet(f"{rejects_path}/batch={name}")
             parsed = messages.decode_reviews(distinct)
-            known = (store.read_versions(spark, store_path)
-                     .filter(~F.col("batch").startswith(name) & _position_filter(distinct) & done)
-                     .select("msg_partition", "msg_offset"))
+            versions = store.read_versions(spark, store_path)
+            stored = versions.filter(_position_filter(distinct))
+            known = stored.filter(~F.col("batch").startswith(name) & done).select("msg_partition", "msg_offset")
             new = parsed.join(known, messages.MESSAGE_KEY, "left_anti").persist()
-            keyed = (new.withColumn("review_id", store.store_id("msg_partition", "msg_offset"))
-                     .withColumn("ingest_seq", store.message_seq()))
+            keyed = store.with_arrival(new.withColumn("review_id", store.store_id("msg_partition", "msg_offset")), stored,
+                                       list(store.MESSAGE_ORDER), store.next_arrival(versions)).persist()
             store.write_batch(keyed.withColumn("version", F.lit(2 * epoch).cast("bigint")), store_path, f"{name}-raw")
             if scorer is not None:
                 def save(part: DataFrame, part_name: str) -> None:
@@ -145,6 +145,7 @@ def batch_handler(store_path: str, rejects_path: str, checkpoint: str, scorer: S
                         scored.unpersist()
 
                 score_parts(keyed, save)
+            keyed.unpersist()
             new.unpersist()
         finally:
             distinct.unpersist()

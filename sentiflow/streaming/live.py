@@ -91,8 +91,21 @@ def windowed_sentiment(topic: DataFrame, window: str = "1 hour", lateness: str =
 def start_windowed_sentiment(topic: DataFrame, output: str, checkpoint: str, window: str = "1 hour",
                              lateness: str = "2 hours", available_now: bool = False,
                              interval: str = "2 seconds") -> StreamingQuery:
-    """Append finished windows to a Parquet folder."""
-    writer = (windowed_sentiment(topic, window, lateness).writeStream.outputMode("append").format("parquet")
-              .option("path", output).option("checkpointLocation", checkpoint))
+    """Write the windows that each micro-batch changed, open ones included; read them with ``read_windowed_sentiment``.
+
+    A batch replaces only its own sub-folder, so a batch that runs again after a failure adds nothing.
+    """
+
+    def write(changed: DataFrame, epoch: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{output}/batch={epoch}")
+
+    writer = (windowed_sentiment(topic, window, lateness).writeStream.outputMode("update").foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
+
+
+def read_windowed_sentiment(spark: SparkSession, output: str, product: str = "asin") -> DataFrame:
+    """The latest state of every window and product; counts only grow, so the latest is the largest."""
+    return spark.read.parquet(output).groupBy("window_start", "window_end", product).agg(
+        *[F.max(name).alias(name) for name in ("reviews", "positive", "neutral", "negative")])

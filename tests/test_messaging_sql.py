@@ -10,7 +10,6 @@ CASES = [
     (m.parse_review_messages, m.PARSE_REVIEW_MESSAGES_SQL),
     (m.malformed_messages, m.MALFORMED_MESSAGES_SQL),
     (m.bulk_load_reviews, m.BULK_LOAD_REVIEWS_SQL),
-    (m.upsert_scored_reviews, m.UPSERT_SCORED_REVIEWS_SQL),
     (s.ingest_review_stream, m.INGEST_REVIEW_STREAM_SQL),
     (s.stream_sentiment_counts, s.STREAM_SENTIMENT_COUNTS_SQL),
     (s.stream_top_products, s.STREAM_TOP_PRODUCTS_SQL),

@@ -31,7 +31,7 @@ def test_pairs_within_equals_brute_force(spark):
     qdf, ndf, q, n = _frames(spark)
     for threshold in (1.0, 3.5, 12.0, 100.0):
         got = {(r.qid, r.nid): r.distance for r in
-               neighbors.pairs_within(qdf, ndf, "qid", "nid", threshold, band_width=2.0).collect()}
+               neighbors.pairs_within(qdf, ndf, "qid", "nid", threshold, block_rows=3).collect()}
         want = _brute(q, n, threshold)
         assert set(got) == set(want), threshold
         for k, d in want.items():

@@ -1,9 +1,7 @@
 """Preparation helpers and the review file readers."""
 
 import json
-import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from sentiflow.operators import prepare, reports
@@ -32,20 +30,28 @@ def test_nested_product_sentiment(spark):
     assert got == {"A": (3, [(None, 1), ("positive", 2)]), "B": (1, [("neutral", 1)])}
 
 
-def test_csv_and_json_readers(spark):
-    folder = tempfile.mkdtemp(prefix="files-", dir="/tmp")
-    # A made-up review file: a quoted body spanning two lines and an embedded quote.
-    with open(f"{folder}/reviews.csv", "w") as fh:
-        fh.write("reviewerID,asin,reviewerName,helpful,reviewText,overall,summary,unixReviewTime,reviewTime\n")
-        fh.write('R1,P1,"Ann ""A""","[0, 1]","Good\nsound",5.0,Nice,1400000000,"05 13, 2014"\n')
-    rows = files.read_reviews_csv(spark, f"{folder}/reviews.csv").collect()
-    assert len(rows) == 1 and rows[0].reviewText == "Good\nsound" and rows[0].reviewerName == 'Ann "A"'
-    with open(f"{folder}/reviews.json", "w") as fh:
-        fh.write(json.dumps({"reviewerID": "R1", "overall": 4.0}) + "\n")
-        fh.write("{not json\n")
-        fh.write(json.dumps({"reviewerID": "R2"}) + "\n")
-    assert files.read_reviews_json(spark, f"{folder}/reviews.json", on_error="skip").count() == 2
-    with pytest.raises(Exception):
-        files.read_reviews_json(spark, f"{folder}/reviews.json", on_error="fail").collect()
-    texts = files.texts_to_frame(spark, ["one", "two"])
-    assert [r.text for r in texts.orderBy("id").collect()] == ["one", "two"]
+def test_csv_fields_are_found_by_name(spark, tmp_path):
+    # A made-up file with columns in another order, an unknown one, and every kind of awkward field.
+    (tmp_path / "a.csv").write_bytes(
+        b'asin,overall,colour,reviewText,unixReviewTime,reviewerID,summary\n'
+        b'P1,5.0,red,"Good\nand ""loud""\r\n, ok \\ \\",1400000000,R1,""\n'
+        b'P2,five,, edge ,1400000000.0,"",\n'
+        b'P3,1\n'
+        b'P4,,,\xe2\x98\x83,soon,R4,"\r"\n')
+    found = files.import_reviews_csv(spark, str(tmp_path / "a.csv"))
+    assert {r.asin: (r.overall, r.reviewText, r.unixReviewTime, r.reviewerID, r.summary, r.helpful) for r in found.rows.collect()} == {
+        "P1": (5.0, 'Good\nand "loud"\r\n, ok \\ \\', 1400000000, "R1", "", None), "P2": (None, " edge ", 1400000000, "", None, None),
+        "P4": (None, "\u2603", None, "R4", "\r", None)}
+    assert [tuple(r) for r in found.rejects.collect()] == [(str(tmp_path / "a.csv"), "P3,1")]
+    (tmp_path / "none.csv").write_text("")
+    assert files.import_reviews_csv(spark, str(tmp_path / "none.csv")).rows.collect() == []
+
+
+def test_json_fields_are_found_by_name(spark, tmp_path):
+    lines = [json.dumps({"shop": 1, "reviewerID": "R1", "overall": "4.0", "helpful": [0, 1], "reviewText": "a\nb"}), "{not json", '["list"]', "",
+             json.dumps({"reviewerID": "R2", "overall": "good", "reviewText": ""})]
+    (tmp_path / "a.json").write_text("\n".join(lines))
+    found = files.import_reviews_json(spark, str(tmp_path / "a.json"))
+    assert {r.reviewerID: (r.overall, r.helpful, r.reviewText, r.asin) for r in found.rows.collect()} == {
+        "R1": (4.0, "[0,1]", "a\nb", None), "R2": (None, None, "", None)}
+    assert {r.entry for r in found.rejects.collect()} == {"{not json", '["list"]'}

@@ -69,12 +69,19 @@ def test_trend_drops_late_messages(spark):
     q = live.start_windowed_sentiment(ingest.read_topic(spark, f"{base}/topic", max_files_per_trigger=1),
                                       f"{base}/out", f"{base}/ck", "1 hour", "1 hour", available_now=True)
     q.awaitTermination()
-    out = {str(r.window_start): r.reviews for r in spark.read.parquet(f"{base}/out").collect()}
-    assert out.get("2026-03-01 00:00:00") == 3
+    out = {str(r.window_start): r.reviews for r in live.read_windowed_sentiment(spark, f"{base}/out").collect()}
+    assert out == {"2026-03-01 00:00:00": 3, "2026-03-01 06:00:00": 1}
     dropped = sum(o.get("numRowsDroppedByWatermark", 0) for p in q.recentProgress for o in p["stateOperators"])
     assert dropped >= 1
 
 
+def test_trend_holds_every_message_while_none_is_late(spark, small_dir):
+    from sentiflow.plans import streams
+    topic = spark.read.schema(REVIEW_MESSAGES).parquet(f"{small_dir}/review_messages.parquet")
+    counted = streams.stream_sentiment_trend(spark, small_dir).agg(F.sum("reviews")).first()[0]
+    assert counted == messages.parse_review_messages(topic).count()
+
+
 def test_scoring_stream_equals_batch_scoring(spark, small_dir):
     from sentiflow.operators import models
     from sentiflow.plans import streams, training
