@@ -73,18 +73,21 @@ class Segment:
         """Where a phrase begins, given the lists of its words in order.
 
         With ``slack`` above 0 every word may stand that many places before or after its own
-        place relative to the phrase's rarest word: a proximity match.
+        place relative to the phrase's rarest word: a proximity match, always within one document.
         """
         rare = np.argsort(last - first, kind="stable")
-        begins = self.places[first[rare[0]]:last[rare[0]]] - rare[0]
+        found = self.places[first[rare[0]]:last[rare[0]]]
+        document = np.searchsorted(self.word_bounds, found, "right")
+        begins, low, high = found - rare[0], self.word_bounds[document - 1], self.word_bounds[document]
+        inside = high - low >= len(first)
         for word in rare[1:]:
+            begins, low, high = begins[inside], low[inside], high[inside]
             if not len(begins):
-                break
+                return begins
             places = self.places[first[word]:last[word]]
-            at = np.searchsorted(places, begins + word - slack)
-            begins = begins[(at < len(places)) & (places[np.minimum(at, len(places) - 1)] <= begins + word + slack)]
-        document = np.searchsorted(self.word_bounds, np.maximum(begins, 0), "right")
-        return begins[(begins >= 0) & (begins + len(first) <= self.word_bounds[np.minimum(document, len(self.word_bounds) - 1)])]
+            at = np.searchsorted(places, np.maximum(begins + word - slack, low))
+            inside = (at < len(places)) & (places[np.minimum(at, len(places) - 1)] < np.minimum(begins + word + slack + 1, high))
+        return np.clip(begins, low, high - len(first))[inside]
 
 
 def find_items(index: DataFrame, items: list[tuple[str, str]], window: int = WINDOW_WORDS, slack: int = 0) -> DataFrame:

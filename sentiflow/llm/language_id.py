@@ -64,12 +64,15 @@ def fit(texts: list[str], languages: list[str], rounds: int = 40, span: int = 24
     """Fit a tagger to texts of known language by gradient ascent on the conditional likelihood.
 
     The texts are cut into spans of ``span`` words, and spans of different texts are chained four by
-    four, so that the transition weights are learned from sequences that change language.
+    four, so that the transition weights are learned from sequences that change language.  Without
+    any text the tagger knows no language.
     """
     names = sorted(set(languages))
     model = Tagger(names, np.zeros((BUCKETS, len(names))), np.zeros((len(names), len(names))))
+    if len(names) < 2:
+        return model
     bounds, kind, features, kinds = _distinct_words(next(chunks(pa.array(texts, pa.string()), 1 << 62)))
-    if not len(kind) or len(names) < 2:
+    if not len(kind):
         return model
     label = np.repeat([names.index(x) for x in languages], np.diff(bounds))
     spans = chains.cut(bounds, span)
@@ -100,7 +103,8 @@ def fit(texts: list[str], languages: list[str], rounds: int = 40, span: int = 24
 def identify(docs: DataFrame, model: Tagger) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` (0 to 1) to ``docs``, which hold ``text``.
 
-    A text that is null or has no letter is ``und`` with score 0.
+    A text that is null or has no letter is ``und`` with score 0, and so is every text if the tagger
+    knows no language.  Of equally likely languages the alphabetically first is taken.
     """
     source = docs.drop("lang_pred", "score")
     schema = StructType([*source.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])

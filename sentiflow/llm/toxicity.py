@@ -117,9 +117,11 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame) -> Classifier:
 
     The sample holds more toxic texts than the corpus, so the offsets are moved to the corpus's shares.
     """
-    known = docs.select("doc_id", "text").dropna().where(F.length("text") <= TRAIN_CHARACTERS).join(
-        labels.select("doc_id", "toxic").dropna(), "doc_id")
-    sample = tables.sample_by_label(known.select("text", "toxic"), "toxic", TRAIN_DOCUMENTS).toPandas()
+    usable = docs.select("doc_id", "text", F.xxhash64("text").alias("hash")).where(F.length("text") <= TRAIN_CHARACTERS)
+    known = usable.select("doc_id", "hash").join(labels.select("doc_id", "toxic").dropna(), "doc_id")
+    # Only hashes meet the labels; the chosen texts, a bounded number, are fetched afterwards.
+    chosen = tables.sample_by_label(known.select(F.col("hash").alias("text"), "toxic"), "toxic", TRAIN_DOCUMENTS).withColumnRenamed("text", "hash")
+    sample = usable.join(F.broadcast(chosen), "hash").dropDuplicates(["hash", "toxic"]).orderBy("hash", "toxic").toPandas()
     toxic = sample["toxic"].to_numpy(int)
     model = fit(sample["text"].tolist(), toxic)
     for label, rows in sample.groupby("toxic"):

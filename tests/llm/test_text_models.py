@@ -53,6 +53,13 @@ def test_likelihood_beats_counts_and_base_is_exact(spark, mixed):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+@pytest.mark.parametrize("rows", [[], [("Some text", 1, None), (None, 2, None)]])
+def test_without_labels_no_language_is_known(spark, tmp_path, rows):
+    spark.createDataFrame(rows, "text string, doc_id long, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = language_id.document_languages(spark, str(tmp_path)).collect()
+    assert [(r.lang_pred, r.score) for r in found] == [("und", 0.0)] * len(rows)
+
+
 def test_languages_are_told_apart(spark, mixed):
     model = language_id.fit([t for t, k, _ in mixed if k % 3], [lang for _, k, lang in mixed if k % 3])
     rows = [(t, k, lang) for t, k, lang in mixed if k % 3 == 0] + [(None, 1, "und"), ("", 2, "und"), ("12 — 3!", 4, "und")]
