@@ -34,7 +34,7 @@ def test_proximity_stays_within_a_document(spark):
     docs = [("a one two x", 1), ("three b", 2), ("one two three", 3), ("two one three", 4), ("three", 5), ("x one two", 6)]
     index = contamination.build_index(spark.createDataFrame(docs, "text string, doc_id long").coalesce(1))
     hits = contamination.summarise(contamination.find_items(index, [("a", "one two three")], slack=1)).collect()
-    assert {r.doc_id for r in hits if r.contaminated} == {3, 4}
+    assert {r.doc_id for r in hits if r.contaminated} == {3}
 
 
 @pytest.fixture(scope="module")
