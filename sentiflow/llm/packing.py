@@ -10,9 +10,12 @@ length go to which sequence, so pieces find their sequence by their rank alone.
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,34 +29,58 @@ SEQUENCE_TOKENS = 4096
 #: Piece lengths are planned in units of this many tokens; a piece wastes less than one unit.
 UNIT = 16
 END_ID = 2
-#: Words whose ids a task remembers.
-KNOWN_WORDS = 150_000
+#: Words and other parts whose ids a task remembers.
+KNOWN_WORDS = 300_000
 
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, units int, part int, place bigint"
 
 
+#: What the tokenizer's own pattern never joins with its surroundings: letters with an apostrophe
+#: before them, single digits, and runs of everything else but white space.
+PARTS = re.compile(r"'?[^\W\d_]+|\d|(?:[^\w\s]|_)+")
+#: Separators that are white space to Python but not to the tokenizer.
+UNUSUAL = re.compile("[\x1c-\x1f]")
+
+
 class WordTokenizer:
-    """Ids of whole texts from a tokenizer that treats each spaced word by itself.
+    """Ids of whole texts from a tokenizer that encodes words, digits and runs of signs one by one.
 
-    Such a tokenizer drops white space, so the ids of a text are those of its words in a row; each
-    distinct word is encoded once and remembered.
+    Texts are cut into such parts, and each distinct part is encoded once and remembered.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.known: dict[str, bytes] = {}
 
+    def parts(self, text: str) -> list[str]:
+        """``text`` in parts whose ids in a row are those of the text."""
+        if "<|" in text or UNUSUAL.search(text):
+            return [text]
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text)
+        # Python lower-cases a capital sigma by what follows it, the tokenizer doesn't.
+        return PARTS.findall(text.replace("Σ", "σ").lower())
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The 32-bit ids of each text."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        """The ids of each text, as numbers of type ``kind``."""
+        split = [self.parts(text) for text in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list(set().union(*split) - self.known.keys())
-        for word, coded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.array(coded.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
+        self._learn([part for part in set().union(*split) if part not in self.known])
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), self.kind) for parts in split]
+
+    def _learn(self, new: list[str]) -> None:
+        """Remember the ids of ``new`` parts; ASCII words need no normalizing and go straight to the model."""
+        others = [part for part in new if not (part.isascii() and part.isalpha())]
+        ids = {part: coded.ids for part, coded in zip(others, self.tokenizer.encode_batch(others, add_special_tokens=False))}
+        own = [ids[part] if part in ids else [token.id for token in self.model.tokenize(part)] for part in new]
+        data = np.fromiter(chain.from_iterable(own), self.kind).tobytes()
+        ends = np.cumsum([0, *map(len, own)]) * np.dtype(self.kind).itemsize
+        self.known.update(zip(new, map(data.__getitem__, map(slice, ends[:-1].tolist(), ends[1:].tolist()))))
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, keep_ids: bool = False) -> DataFrame:
@@ -69,16 +96,16 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, keep_ids: bool = False) ->
                 some = frame.iloc[at:at + 64]
                 rows = []
                 for doc_id, ids in zip(some["doc_id"], encoder.encode(some["text"].fillna("").tolist())):
-                    ids = np.append(ids, np.array([END_ID], "<u4"))
+                    ids = np.append(ids, np.array([END_ID], ids.dtype))
                     for start in range(0, len(ids), SEQUENCE_TOKENS):
                         piece = ids[start:start + SEQUENCE_TOKENS]
                         units = -(-len(piece) // UNIT)
-                        row = (doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), units, part, seen[units])
-                        rows.append((*row, piece.astype(np.int32)) if keep_ids else row)
+                        row = (doc_id, start, len(piece), zlib.crc32(piece.astype("<u4").tobytes()), len(ids), units, part, seen[units])
+                        rows.append((*row, piece.tobytes()) if keep_ids else row)
                         seen[units] += 1
                 yield pd.DataFrame(rows, columns=[x.split()[0] for x in schema.split(", ")])
 
-    schema = PIECE_SCHEMA + (", ids array<int>" if keep_ids else "")
+    schema = PIECE_SCHEMA + (", ids binary" if keep_ids else "")
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(pieces, schema)
 
 
@@ -161,10 +188,12 @@ def pack(docs: DataFrame, tokenizer: str, keep_ids: bool = False) -> DataFrame:
     """Place every token of ``docs`` (doc_id, text) in a sequence of at most ``SEQUENCE_TOKENS``.
 
     Returns one row a piece: ``start`` and ``length`` in its document, the CRC of its ids, its
-    ``sequence_id`` and its ``offset`` there; ``keep_ids`` adds the ids.  Null and empty texts are a
+    ``sequence_id`` and its ``offset`` there; ``keep_ids`` adds the ``ids``, little-endian numbers of two
+    bytes each (four for a vocabulary of over 65,536).  Null and empty texts are a
     single end token.  Repeated rows are packed as often as they occur.
     """
-    pieces = tables.written(tokenized_pieces(docs, tokenizer, keep_ids), "token-pieces")
+    tokenized = tables.written(tokenized_pieces(docs, tokenizer, keep_ids), "token-pieces")
+    pieces = tokenized.drop("ids")
     counts = pieces.groupBy("units", "part").agg(F.count("*").alias("n"))
     before = counts.withColumn("before", F.sum("n").over(
         Window.partitionBy("units").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)))
@@ -187,8 +216,11 @@ def pack(docs: DataFrame, tokenizer: str, keep_ids: bool = False) -> DataFrame:
               .withColumn("slot", F.filter("slots", lambda s: (s["low"] <= F.col("rank")) & (F.col("rank") < s["high"]))[0]))
     placed = ranked.withColumn("sequence_id", F.expr("slot.base + (rank - slot.low) div slot.copies"))
     row = Window.partitionBy("sequence_id").orderBy(F.desc("units"), "rank").rowsBetween(Window.unboundedPreceding, -1)
-    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
-                         F.coalesce(F.sum("length").over(row), F.lit(0)).alias("offset"), *["ids"] * keep_ids)
+    result = placed.withColumn("offset", F.coalesce(F.sum("length").over(row), F.lit(0)))
+    if keep_ids:
+        # Places are found on narrow rows, so the ids move once.
+        result = result.join(tokenized.select("units", "part", "place", "ids"), ["units", "part", "place"])
+    return result.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * keep_ids)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

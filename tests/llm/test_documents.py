@@ -2,9 +2,11 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,7 +53,7 @@ def test_packed_pieces_hold_every_token_once(spark, tokenizer):
     direct = Tokenizer.from_file(tokenizer)
     for doc_id, own in packed.sort_values("start").groupby("doc_id"):
         ids = [*direct.encode(texts[doc_id] or "", add_special_tokens=False).ids, packing.END_ID]
-        assert [x for piece in own["ids"] for x in piece] == ids and (own["doc_tokens"] == len(ids)).all()
+        assert np.frombuffer(b"".join(own["ids"]), "<u2").tolist() == ids and (own["doc_tokens"] == len(ids)).all()
         assert own["start"].tolist() == [0, *own["length"].cumsum()[:-1]]
     assert packed["doc_id"].nunique() == len(texts)
     assert all(zlib.crc32(b"".join(int(x).to_bytes(4, "little") for x in r.ids)) == r.ids_crc32 for r in packed.itertuples())
@@ -61,9 +63,19 @@ def test_packed_pieces_hold_every_token_once(spark, tokenizer):
     assert packing.pack(spark.createDataFrame([], "text string, doc_id long"), tokenizer).collect() == []
 
 
-def test_plans_pack_all_demand_tightly():
-    import numpy as np
+def test_parts_have_the_ids_of_whole_texts(tokenizer):
+    from tokenizers import Tokenizer
+
+    pick = random.Random(7)
+    pieces = ["don't", "'s", "'", "''", "!'", "re", "'Sound", "ΑΣ", "Σ", "²", "x²", "½", "12", "_", "e\u0301", "\u0301", "İ", "ǅ", "漢字", "\u200b", "\xa0", "\x1c", "\x85",
+              "<|endoftext|>", "<|", " ", "\n", "\t", "É", "ß", "...", "🙂", "LL", "'ll", "\u1100\u1161", "क्षि", "٣", "Ⅷ", "\x00", "\ufeff"]
+    texts = ["".join(pick.choices(pieces, k=pick.randint(1, 12))) for _ in range(4000)]
+    encoder, direct = packing.WordTokenizer(tokenizer), Tokenizer.from_file(tokenizer)
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert ids.tolist() == direct.encode(text, add_special_tokens=False).ids, text
 
+
+def test_plans_pack_all_demand_tightly():
     demand = np.random.default_rng(1).integers(0, 5000, 64)
     demand[32:] = 0  # larger items leave gaps that no plan can fill
     plan = packing.solve_plan(demand, 64)
