@@ -1,6 +1,8 @@
 """Run one job from the command line.
 
     python -m sentiflow.cli <job> <table folder> [--show N] [--out PATH] [--format parquet|json|csv]
+    python -m sentiflow.cli import_reviews <table folder> --file reviews.csv
+    python -m sentiflow.cli score_texts <table folder> --text "Great sound" --text "Broke at once"
 
 Jobs are the functions of ``sentiflow.plans`` that take (spark, folder); ``--list`` names them.
 """
@@ -10,10 +12,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from sentiflow.plans import dashboard, messaging, profiles, review_text, streams, term_features, training
+from sentiflow.plans import (dashboard, evaluation, messaging, monitoring, profiles, repair, review_text, scoring, streams, term_features,
+                             training)
 from sentiflow.session import build_session
 
-MODULES = (dashboard, review_text, term_features, training, messaging, streams, profiles)
+MODULES = (dashboard, review_text, term_features, training, evaluation, scoring, messaging, streams, monitoring, repair, profiles)
 
 
 def jobs() -> dict[str, object]:
@@ -37,6 +40,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
     parser.add_argument("--out", help="write the result here instead of only printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
+    parser.add_argument("--file", dest="path", help="review file (.csv or JSON Lines) for import_reviews")
+    parser.add_argument("--text", dest="texts", action="append", help="a text for score_texts; may be repeated")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     registry = jobs()
@@ -47,8 +52,12 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in registry or not args.root:
         parser.error("give a job name from --list and a table folder")
+    given = {name: getattr(args, name, None) for name, parameter in inspect.signature(registry[args.job]).parameters.items()
+             if name not in ("spark", "root") and parameter.default is inspect.Parameter.empty}
+    if None in given.values():
+        parser.error(f"{args.job} needs --file" if "path" in given else f"{args.job} needs --text")
     spark = build_session(app_name=f"sentiflow-{args.job}")
-    result = registry[args.job](spark, args.root)
+    result = registry[args.job](spark, args.root, **given)
     if args.out:
         writer = result.write.mode("errorifexists")
         if args.format == "csv":

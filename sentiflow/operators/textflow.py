@@ -31,14 +31,10 @@ def with_words(df: DataFrame, processed_col: str = "processed_text", words_col:
 
 
 def training_tokens(records: DataFrame, stop_words: DataFrame | list[str], lemmas: DataFrame,
-                    key: str = "record_seq", output_col: str = "lemmatized",
-                    keep_processed: bool = False) -> DataFrame:
-    """Add ``reviews`` (training text), ``words`` and the lemmatized training tokens
-    (and ``processed_text`` when ``keep_processed``)."""
+                    key: str = "record_seq", output_col: str = "lemmatized") -> DataFrame:
+    """Add ``reviews`` (training text), ``words`` and the lemmatized training tokens."""
     with_text = records.withColumn("reviews", training_text("reviewText", "summary"))
-    staged = with_words(processed(with_text, stop_words, "reviews"), bigrams_col=None).drop("cleaned_text")
-    if not keep_processed:
-        staged = staged.drop("processed_text")
+    staged = with_words(processed(with_text, stop_words, "reviews"), bigrams_col=None).drop("cleaned_text", "processed_text")
     return words.lemmatize(staged, lemmas, "words", output_col, key)
 
 

@@ -57,12 +57,12 @@ def strip_stop_words(df: DataFrame, stop_words: DataFrame | list[str], input_col
     return remover.transform(staged).withColumn(output_col, F.array_join(F.col(kept), " ")).drop(pieces, kept)
 
 
-def _token_rows(df: DataFrame, key: str, tokens: Column) -> tuple[DataFrame, list[str]]:
+def _token_rows(df: DataFrame, key: str, tokens: Column, left_out: tuple[str, ...] = ()) -> tuple[DataFrame, list[str]]:
     """One row per token (``_pos``, ``_tok``); a review without tokens keeps one null-token row.
 
-    The review's other columns ride along as ``_carry`` on its first row only.
+    The review's other columns but those ``left_out`` ride along as ``_carry`` on its first row only.
     """
-    others = [c for c in df.columns if c != key]
+    others = [c for c in df.columns if c != key and c not in left_out]
     exploded = df.select(key, *others, F.posexplode_outer(tokens).alias("_pos", "_tok"))
     first = F.col("_pos").isNull() | (F.col("_pos") == 0)
     carry = [F.when(first, F.struct(*others)).alias("_carry")] if others else []
@@ -95,24 +95,47 @@ def _with_previous(tokens: Column) -> Column:
     return F.slice(zipped, 1, n)
 
 
+def _with_lemmas(rows: DataFrame, lemmas: DataFrame, token: str) -> tuple[DataFrame, Column]:
+    """Token rows joined to their lemma, and the aggregate that lists a review's lemmas in order."""
+    table = small_side(lemmas.select(F.col("form").alias("_form"), F.col("lemma").alias("_lemma")))
+    mapped = rows.join(table, F.col(token) == F.col("_form"), "left").withColumn("_out", F.coalesce(F.col("_lemma"), F.col(token)))
+    keep = F.col("_out").isNotNull() & (F.col("_out") != "") & ~text.punctuation_only(F.col("_out"))
+    ordered = F.array_sort(F.collect_list(F.when(keep, F.struct("_pos", "_out"))))
+    return mapped, F.transform(ordered, lambda s: s["_out"])
+
+
 def lemmatize(df: DataFrame, lemmas: DataFrame, input_col: str = "words", output_col: str = "lemmatized",
-              key: str | None = None) -> DataFrame:
+              key: str | None = None, keep_input: bool = True) -> DataFrame:
     """Replace each token by its lemma (forms are unique), keep unknown tokens, then drop
     empty and punctuation-only tokens.  Order and repeats are kept; null or [] gives [].
 
-    ``key`` must be unique per row; without one a temporary row id is used.
+    ``key`` must be unique per row; without one a temporary row id is used.  Without ``keep_input``
+    the input tokens are left out of the result and of the shuffle.
     """
     base, k = _keyed(df, key)
-    rows, others = _token_rows(base, k, F.col(input_col))
-    table = small_side(lemmas.select(F.col("form").alias("_tok"), F.col("lemma").alias("_lemma")))
-    mapped = rows.join(table, "_tok", "left").withColumn("_out", F.coalesce("_lemma", "_tok"))
-    keep = F.col("_out").isNotNull() & (F.col("_out") != "") & ~text.punctuation_only(F.col("_out"))
-    ordered = F.array_sort(F.collect_list(F.when(keep, F.struct("_pos", "_out"))))
-    out = _gather(mapped, k, others, {output_col: F.transform(ordered, lambda s: s["_out"])},
-                  base.columns + [output_col])
+    rows, others = _token_rows(base, k, F.col(input_col), () if keep_input else (input_col,))
+    mapped, listed = _with_lemmas(rows, lemmas, "_tok")
+    kept = [c for c in base.columns if keep_input or c != input_col]
+    out = _gather(mapped, k, others, {output_col: listed}, kept + [output_col])
     return out.drop("_row_id") if key is None else out
 
 
+def _with_polarity(rows: DataFrame, lexicon: DataFrame, negators: list[str]) -> tuple[DataFrame, Column]:
+    """Rows of ``_with_previous`` tokens joined to the lexicon, and the aggregate that is a review's polarity."""
+    lex = lexicon.select("word", "score", "intensity")
+    scored = small_side(lex.filter(F.col("score") != 0).select(F.col("word").alias("_w"),
+                                                               F.col("score").alias("_score")))
+    before = small_side(lex.select(F.col("word").alias("_p1"), F.col("intensity").alias("_boost")))
+    joined = (rows.withColumn("_w", F.col("_tok.w")).withColumn("_p1", F.col("_tok.p1"))
+              .join(scored, "_w", "left").join(before, "_p1", "left"))
+    negated = (F.col("_p1").isin(*negators)
+               | (F.col("_boost").isNotNull() & F.col("_tok.p2").isin(*negators)))
+    raw = F.col("_score") * F.coalesce(F.col("_boost"), F.lit(1.0)) * F.when(negated, F.lit(-0.5)).otherwise(1.0)
+    # greatest/least skip nulls, so unscored words must stay null explicitly.
+    value = F.when(raw.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
+    return joined, F.coalesce(F.avg(value), F.lit(0.0))
+
+
 def lexicon_polarity(df: DataFrame, lexicon: DataFrame, input_col: str = "processed_text",
                      output_col: str = "polarity", key: str | None = None,
                      negators: list[str] = NEGATORS) -> DataFrame:
@@ -126,25 +149,22 @@ def lexicon_polarity(df: DataFrame, lexicon: DataFrame, input_col: str = "proces
     """
     base, k = _keyed(df, key)
     split = base.withColumn("_words", F.split(F.coalesce(F.col(input_col), F.lit("")), " "))
-    rows, others = _token_rows(split, k, _with_previous(F.col("_words")))
-    others = [c for c in others if c != "_words"]
-    rows = rows.withColumn("_carry", F.col("_carry").dropFields("_words")) if others else rows
-    lex = lexicon.select("word", "score", "intensity")
-    scored = small_side(lex.filter(F.col("score") != 0).select(F.col("word").alias("_w"),
-                                                               F.col("score").alias("_score")))
-    before = small_side(lex.select(F.col("word").alias("_p1"), F.col("intensity").alias("_boost")))
-    joined = (rows.withColumn("_w", F.col("_tok.w")).withColumn("_p1", F.col("_tok.p1"))
-              .join(scored, "_w", "left").join(before, "_p1", "left"))
-    negated = (F.col("_p1").isin(*negators)
-               | (F.col("_boost").isNotNull() & F.col("_tok.p2").isin(*negators)))
-    raw = F.col("_score") * F.coalesce(F.col("_boost"), F.lit(1.0)) * F.when(negated, F.lit(-0.5)).otherwise(1.0)
-    # greatest/least skip nulls, so unscored words must stay null explicitly.
-    value = F.when(raw.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-    out = _gather(joined, k, others, {output_col: F.coalesce(F.avg(value), F.lit(0.0))},
-                  base.columns + [output_col])
+    rows, others = _token_rows(split, k, _with_previous(F.col("_words")), ("_words",))
+    joined, polarity = _with_polarity(rows, lexicon, negators)
+    out = _gather(joined, k, others, {output_col: polarity}, base.columns + [output_col])
     return out.drop("_row_id") if key is None else out
 
 
+def lemmas_and_polarity(df: DataFrame, lemmas: DataFrame, lexicon: DataFrame, input_col: str = "words",
+                        key: str = "record_seq", negators: list[str] = NEGATORS) -> DataFrame:
+    """``lemmatized`` and ``polarity`` of each review's tokens from one pass over them; the tokens are left out."""
+    rows, others = _token_rows(df, key, _with_previous(F.col(input_col)), (input_col,))
+    joined, polarity = _with_polarity(rows, lexicon, negators)
+    mapped, listed = _with_lemmas(joined, lemmas, "_w")
+    return _gather(mapped, key, others, {"lemmatized": listed, "polarity": polarity},
+                   [c for c in df.columns if c != input_col] + ["lemmatized", "polarity"])
+
+
 def misspellings(df: DataFrame, spell_words: DataFrame, input_col: str = "words",
                  output_col: str = "misspelled", count_col: str = "n_misspelled",
                  key: str | None = None, set_limit: int = STOP_LIST_LIMIT) -> DataFrame:

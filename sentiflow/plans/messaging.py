@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sentiflow.schema import REVIEW_FIELDS
 from sentiflow.session import run_folder
-from sentiflow.sources import messages, store
-from sentiflow.sources.tables import review_messages, review_records, review_store
+from sentiflow.sources import files, messages, store
+from sentiflow.sources.tables import review_messages, review_records, review_store, table_path
 
 
 def parse_review_messages(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
@@ -28,6 +29,19 @@ def publish_review_messages(spark: SparkSession, root: str, path: str | None = N
     return spark.read.text(target)
 
 
+def import_reviews(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Make the CSV or JSON Lines reviews at ``path`` the raw review table of folder ``root``, which must not have one.
+
+    Every review gets a number of its own; broken entries go to ``rejected_entries.parquet``.
+    """
+    read = files.import_reviews_csv if path.rstrip("/").endswith("csv") else files.import_reviews_json
+    found = read(spark, path)
+    found.rows.withColumn("record_seq", F.monotonically_increasing_id()).select("record_seq", *REVIEW_FIELDS).write.parquet(
+        table_path(root, "review_records"))
+    found.rejects.write.parquet(table_path(root, "rejected_entries"))
+    return review_records(spark, root)
+
+
 def bulk_load_reviews(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Load the review file into a store that already holds the stored reviews; returns the rows added."""
     target = store_path or run_folder(spark, "review-store")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentiflow.functions import text
-from sentiflow.functions.ratings import NEGATIVE, timestamp_to_utc
+from sentiflow.functions.ratings import NEGATIVE, epoch_to_utc, timestamp_to_utc
 from sentiflow.operators import features, near_copies, textflow
 from sentiflow.schema import REVIEW_FIELDS
 from sentiflow.sources import messages
@@ -71,3 +74,47 @@ def product_complaint_terms(spark: SparkSession, root: str) -> DataFrame:
     tokens = textflow.training_tokens(records.select("record_seq", "asin", "label", "reviewText", "summary"), load_table(spark, root, "stop_words"),
                                       load_table(spark, root, "lemmas"))
     return complaint_terms(tokens.withColumn("negative", F.col("label") == NEGATIVE), "asin", "negative", "lemmatized")
+
+
+def _strongest_cut(days: list[dict]) -> tuple | None:
+    """Where a series of (day, n, total) splits best: day, sizes, means and strength; None if every cut leaves equal means."""
+    size, total = sum(d["n"] for d in days), sum(d["total"] for d in days)
+    n1 = sum1 = 0
+    best = None
+    for before, day in zip(days, days[1:]):
+        n1, sum1 = n1 + before["n"], sum1 + before["total"]
+        n2, sum2 = size - n1, total - sum1
+        # Strength is this fraction; whole numbers of any size compare it exactly.
+        over, under = (n1 * sum2 - n2 * sum1) ** 2, n1 * n2 * size
+        if over and (best is None or over * best[1] > best[0] * under):
+            best = over, under, day["day"], n1, n2, sum1, sum2
+    return best and (best[2], best[3], best[4], best[5] / best[3], best[6] / best[4], best[0] / best[1])
+
+
+def turning_points(reviews: DataFrame, product: str = "asin") -> DataFrame:
+    """The day from which each product's reviews (``day``, ``score``) differ most from those before.
+
+    Reviews are summed by day first, so a product of any size is a list of days.
+    """
+    daily = reviews.groupBy(product, "day").agg(F.count("*").alias("n"), F.sum("score").cast("long").alias("total"))
+    series = daily.groupBy(product).agg(F.sort_array(F.collect_list(F.struct("day", "n", "total"))).alias("days"))
+
+    def cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(name, *cut) for name, days in zip(*(column.to_pylist() for column in batch.columns)) if (cut := _strongest_cut(days))]
+            columns = zip(*found) if found else [[]] * 7
+            kinds = [pa.string(), pa.date32(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), kind) for c, kind in zip(columns, kinds)],
+                                             [product, "turning_day", "reviews_before", "reviews_after", "score_before", "score_after", "strength"])
+
+    return series.mapInArrow(cuts, f"{product} string, turning_day date, reviews_before long, reviews_after long, "
+                                   "score_before double, score_after double, strength double")
+
+
+def product_turning_points(spark: SparkSession, root: str) -> DataFrame:
+    """The day from which each product's stored reviews turned better or worse."""
+    sentiment = F.lower("predicted_sentiment")
+    score = F.when(sentiment == "positive", 1).when(sentiment == "neutral", 0).when(sentiment == "negative", -1)
+    reviews = review_store(spark, root).where("asin != '' and unixReviewTime is not null").select(
+        "asin", epoch_to_utc("unixReviewTime").cast("date").alias("day"), score.alias("score"))
+    return turning_points(reviews.where("score is not null"))

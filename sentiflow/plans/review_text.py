@@ -144,15 +144,14 @@ LEXICON_POLARITY_SQL = _tokens_cte("review_records", "reviewText") + \
 
 def review_text_stats(spark: SparkSession, root: str) -> DataFrame:
     """Length and word counts of the training text, before and after lemmatization."""
-    records = review_records(spark, root).select("record_seq", "reviewText", "summary")
-    tokens = textflow.training_tokens(records, load_table(spark, root, "stop_words"),
-                                      load_table(spark, root, "lemmas"))
-    return tokens.select(
-        "record_seq",
-        text.review_length("reviews").cast("int").alias("review_len"),
-        text.space_word_count("reviews").cast("int").alias("word_count"),
-        F.size("words").cast("int").alias("words_count"),
-        F.size("lemmatized").cast("int").alias("lemmatized_count"))
+    records = review_records(spark, root).select("record_seq", training_text_col("reviewText", "summary").alias("reviews"))
+    staged = textflow.with_words(textflow.processed(records, load_table(spark, root, "stop_words"), "reviews"), bigrams_col=None)
+    # Texts are counted before words meet their lemmas, so that join and shuffle carry numbers only.
+    counted = staged.select(
+        "record_seq", text.review_length("reviews").cast("int").alias("review_len"), text.space_word_count("reviews").cast("int").alias("word_count"),
+        F.size("words").cast("int").alias("words_count"), "words")
+    lemmatized = words.lemmatize(counted, load_table(spark, root, "lemmas"), key="record_seq", keep_input=False)
+    return lemmatized.select("record_seq", "review_len", "word_count", "words_count", F.size("lemmatized").cast("int").alias("lemmatized_count"))
 
 
 REVIEW_TEXT_STATS_SQL = _tokens_cte("review_records", _TRAINING_TEXT_SQL) + """

@@ -10,17 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.functions import text
+from sentiflow.functions.ratings import training_text
 from sentiflow.operators import features, textflow, words
 from sentiflow.plans.review_text import _TRAINING_TEXT_SQL, _tokens_cte
 from sentiflow.sources.tables import load_table, review_records
 
 
-def training_token_frame(spark: SparkSession, root: str, columns: tuple[str, ...] = (),
-                         keep_processed: bool = False) -> DataFrame:
+def training_token_frame(spark: SparkSession, root: str, columns: tuple[str, ...] = ()) -> DataFrame:
     """record_seq, reviews, lemmatized (and ``columns``) of every review record."""
     records = review_records(spark, root).select("record_seq", "reviewText", "summary", *columns)
     return textflow.training_tokens(records, load_table(spark, root, "stop_words"),
-                                    load_table(spark, root, "lemmas"), keep_processed=keep_processed)
+                                    load_table(spark, root, "lemmas"))
 
 
 def label_index(spark: SparkSession, root: str) -> DataFrame:
@@ -80,92 +80,18 @@ def frequent_terms(spark: SparkSession, root: str, min_df: int = 5, vocab_size:
 
 def assembled_features(spark: SparkSession, root: str) -> DataFrame:
     """Unigram and bigram TF-IDF, polarity and lengths of each record in one vector."""
-    tokens = training_token_frame(spark, root, keep_processed=True)
-    scored = words.lexicon_polarity(tokens, load_table(spark, root, "lexicon"), key="record_seq")
+    records = review_records(spark, root).select("record_seq", training_text("reviewText", "summary").alias("reviews"))
+    staged = textflow.with_words(textflow.processed(records, load_table(spark, root, "stop_words"), "reviews"), bigrams_col=None)
+    scored = words.lemmas_and_polarity(staged.select("record_seq", "reviews", "words"), load_table(spark, root, "lemmas"),
+                                       load_table(spark, root, "lexicon"), key="record_seq")
     # Two IDF fits and the assembly read these rows: checkpoint them once.
     out = features.assemble_features(scored.checkpoint())
     return out.select("record_seq", "features")
 
 
-def murmur3_buckets_cte(terms_query: str, num_features: int, seed: int = 42) -> str:
-    """DuckDB CTEs giving hb(term, bucket): MurmurHash3 x86 32-bit of UTF-8 bytes, signed, mod n.
-
-    Arithmetic is done in UBIGINT and masked to 32 bits after every step.
-    """
-    m = "4294967295"
-
-    def byte(i: str) -> str:
-        return f"CAST(('0x' || substr(hx, 2 * ({i}) + 1, 2)) AS UBIGINT)"
-
-    def rotl(x: str, r: int) -> str:
-        return f"(((({x}) << {r}) | (({x}) >> {32 - r})) & {m})"
-
-    def mix(k: str) -> str:
-        return f"(({rotl(f'(({k}) * 3432918353) & {m}', 15)} * 461845907) & {m})"
-
-    block = (f"({byte('4 * i')} | ({byte('4 * i + 1')} << 8) | ({byte('4 * i + 2')} << 16)"
-             f" | ({byte('4 * i + 3')} << 24))")
-    return f"""
-hterms AS ({terms_query}),
-h0 AS (SELECT term, hex(encode(term)) AS hx, CAST(octet_length(encode(term)) AS BIGINT) AS n FROM hterms),
-h1 AS (SELECT *, list_reduce(list_prepend(CAST({seed} AS UBIGINT),
-                 list_transform(range(0, n // 4), lambda i: {block})),
-                 lambda h, k: {_reduce_step(m, rotl, mix)}) AS h,
-              n % 4 AS rem, n - n % 4 AS st FROM h0),
-h2 AS (SELECT term, n, xor(h, CASE WHEN rem = 0 THEN CAST(0 AS UBIGINT) ELSE {mix(
-        f"(CASE WHEN rem >= 3 THEN {byte('st + 2')} << 16 ELSE 0 END)"
-        f" | (CASE WHEN rem >= 2 THEN {byte('st + 1')} << 8 ELSE 0 END) | {byte('st')}")} END) AS h FROM h1),
-h3 AS (SELECT term, xor(h, CAST(n AS UBIGINT)) AS h FROM h2),
-h4 AS (SELECT term, xor(h, h >> 16) AS h FROM h3),
-h5 AS (SELECT term, (h * 2246822507) & {m} AS h FROM h4),
-h6 AS (SELECT term, xor(h, h >> 13) AS h FROM h5),
-h7 AS (SELECT term, (h * 3266489909) & {m} AS h FROM h6),
-h8 AS (SELECT term, xor(h, h >> 16) AS h FROM h7),
-hb AS (SELECT term, CAST((((CASE WHEN h >= 2147483648 THEN CAST(h AS BIGINT) - 4294967296
-                                 ELSE CAST(h AS BIGINT) END) % {num_features}) + {num_features}) % {num_features}
-                         AS INTEGER) AS bucket FROM h8)
-"""
-
-
-def _reduce_step(m: str, rotl, mix) -> str:
-    mixed = mix("k")
-    return f"(({rotl(f'xor(h, {mixed})', 13)} * 5 + 3864292196) & {m})"
-
-
-def _bigram_counts_sql(num_features: int, unigrams: bool = False) -> str:
-    terms = "lemmatized" if unigrams else \
-        "list_transform(range(1, len(lemmatized)), lambda i: lemmatized[i] || ' ' || lemmatized[i + 1])"
-    return (_tokens_cte("review_records", _TRAINING_TEXT_SQL)
-            + f", g AS (SELECT record_seq, unnest({terms}) AS term FROM t), "
-            + murmur3_buckets_cte("SELECT DISTINCT term FROM g", num_features).lstrip()
-            + ", cnt AS (SELECT g.record_seq, hb.bucket, CAST(count(*) AS DOUBLE) AS count "
-              "FROM g JOIN hb USING (term) GROUP BY 1, 2)\n")
-
-
-HASHED_BIGRAM_COUNTS_SQL = _bigram_counts_sql(5000) + "SELECT record_seq, bucket, count FROM cnt"
-
-HASHED_UNIGRAM_COUNTS_SQL = _bigram_counts_sql(10000, unigrams=True) + "SELECT record_seq, bucket, count FROM cnt"
-
-IDF_WEIGHTS_SQL = _bigram_counts_sql(5000) + """
-, df AS (SELECT bucket, count(*) AS doc_freq FROM cnt GROUP BY bucket),
-  nd AS (SELECT count(*) AS n FROM review_records)
-SELECT CAST(b.range AS INTEGER) AS bucket, CAST(coalesce(df.doc_freq, 0) AS BIGINT) AS doc_freq,
-       ln((nd.n + 1.0) / (coalesce(df.doc_freq, 0) + 1.0)) AS idf
-FROM range(0, 5000) b LEFT JOIN df ON df.bucket = b.range, nd
-"""
-
-BIGRAM_TFIDF_SQL = _bigram_counts_sql(5000) + """
-, df AS (SELECT bucket, count(*) AS doc_freq FROM cnt GROUP BY bucket),
-  nd AS (SELECT count(*) AS n FROM review_records),
-  w AS (SELECT cnt.record_seq, cnt.bucket, cnt.count * ln((nd.n + 1.0) / (df.doc_freq + 1.0)) AS weight
-        FROM cnt JOIN df USING (bucket), nd)
-SELECT record_seq, bucket, weight FROM w WHERE weight <> 0
-"""
-
 FREQUENT_TERMS_SQL = _tokens_cte("review_records", _TRAINING_TEXT_SQL) + """
 , dt AS (SELECT unnest(list_distinct(lemmatized)) AS term FROM t),
   f AS (SELECT term, count(*) AS doc_freq FROM dt GROUP BY term HAVING count(*) >= 5)
 SELECT term, doc_freq, CAST(row_number() OVER (ORDER BY doc_freq DESC, term) AS INTEGER) AS rank
 FROM f ORDER BY doc_freq DESC, term LIMIT 5000
 """
-

@@ -53,3 +53,23 @@ def test_copies_of_a_complaint_count_once(spark, tmp_path):
     records = [bad, bad, {**bad, "reviewerID": "other"}, {"asin": "P", "overall": 5.0, "reviewText": "loudly good"}, {"asin": "P", "reviewText": "hums"}]
     folder = write_tables(spark, tmp_path, review_records=[{"record_seq": k, **row} for k, row in enumerate(records)])
     assert [tuple(r) for r in monitoring.product_complaint_terms(spark, folder).collect()] == [("P", 1, "hums", 2, 0, 1.0)]
+
+
+def test_turning_points_equal_every_cut_tried(spark):
+    pick = random.Random(9)
+    rows = [(pick.choice("AAAb"), date(2026, 1, pick.randint(1, 28)), pick.choice([-1, 0, 1, 1])) for _ in range(400)]
+    rows += [("four", date(2026, 2, k), 1 if k < 3 else -1) for k in range(1, 5)] + [("one day", date(2026, 2, 1), 1), ("flat", date(2026, 2, 1), 1), ("flat", date(2026, 2, 2), 1)]
+    rows += [("tie", date(2026, 2, k), k % 2) for k in range(1, 5)]
+    expected = set()
+    for product in {row[0] for row in rows}:
+        own = sorted(row[1:] for row in rows if row[0] == product)
+        cuts = []
+        for day in {d for d, _ in own} - {own[0][0]}:
+            before, after = [s for d, s in own if d < day], [s for d, s in own if d >= day]
+            m1, m2 = Fraction(sum(before), len(before)), Fraction(sum(after), len(after))
+            cuts.append((-Fraction(len(before) * len(after), len(own)) * (m2 - m1) ** 2, day, len(before), len(after), float(m1), float(m2)))
+        if cuts and min(cuts)[0]:
+            expected.add((product, *min(cuts)[1:], round(float(-min(cuts)[0]), 9)))
+    found = monitoring.turning_points(spark.createDataFrame(rows, "asin string, day date, score int")).collect()
+    assert {(*r[:6], round(r.strength, 9)) for r in found} == expected and len(found) == len(expected)
+    assert ("four", date(2026, 2, 3), 2, 2, 1.0, -1.0, 4.0) in expected

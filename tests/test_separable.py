@@ -1,10 +1,12 @@
 """Every classifier learns a corpus whose words give the label away."""
 
+import math
 import os
 import random
 import tempfile
 
 import pytest
+from pyspark.ml.feature import HashingTF
 
 from sentiflow.plans import training
 from sentiflow.schema import LEMMAS, LEXICON, REVIEW_RECORDS, STOP_WORDS
@@ -43,3 +45,20 @@ def test_deployed_model_learns(spark, separable_root):
     result = {r.split: r for r in training.train_sentiment_model(spark, separable_root).collect()}
     assert sum(r.reviews for r in result.values()) == 600
     assert result["test"].accuracy > 0.9 and result["validation"].weighted_f1 > 0.9
+
+
+@pytest.mark.parametrize("job", [training.fit_logistic_sentiment, training.fit_random_forest_sentiment, training.fit_linear_svc_sentiment,
+                                 training.fit_gbt_sentiment], ids=lambda job: job.__name__)
+def test_each_fitted_model_names_the_right_class(spark, separable_root, job):
+    rows = job(spark, separable_root).collect()
+    assert len(rows) == training.training_run(spark, separable_root).split_rows("test").count() > 30
+    assert sum(r.prediction == r.label for r in rows) > 0.9 * len(rows)
+
+
+def test_naive_bayes_parameters_follow_the_classes(spark, separable_root):
+    rows = training.fit_naive_bayes_sentiment(spark, separable_root).collect()
+    priors = {r.label: r.prior_log for r in rows}
+    assert priors == {label: pytest.approx(math.log((n + 1) / 603)) for label, n in (("Positive", 360), ("Neutral", 150), ("Negative", 90))}
+    bucket = HashingTF(numFeatures=5000).indexOf("harsh dull")
+    weights = {r.label: r.log_weight for r in rows if r.bucket == bucket}
+    assert max(weights, key=weights.get) == "Negative" and len(rows) == 3 * 5000

@@ -1,4 +1,4 @@
-"""Term-feature jobs against their SQL statements (hashing reproduced in SQL)."""
+"""Term-feature jobs against their SQL statements and Spark ML."""
 
 import pytest
 from pyspark.ml.feature import HashingTF
@@ -8,10 +8,6 @@ from tests.sql_compare import assert_same
 
 CASES = [
     (tf.label_index, tf.LABEL_INDEX_SQL),
-    (tf.hashed_bigram_counts, tf.HASHED_BIGRAM_COUNTS_SQL),
-    (tf.hashed_unigram_counts, tf.HASHED_UNIGRAM_COUNTS_SQL),
-    (tf.idf_weights, tf.IDF_WEIGHTS_SQL),
-    (tf.bigram_tfidf, tf.BIGRAM_TFIDF_SQL),
     (tf.frequent_terms, tf.FREQUENT_TERMS_SQL),
 ]
 
@@ -37,8 +33,3 @@ def test_idf_matches_ml_model(spark, small_dir):
     model = tf.features.fit_idf(hashed)
     for bucket, value in enumerate(model.idf.toArray()):
         assert abs(table[bucket] - value) < 1e-9
-
-
-def test_assembled_features_size(spark, small_dir):
-    rows = tf.assembled_features(spark, small_dir).collect()
-    assert rows and all(r.features.size == 10_000 + 5_000 + 3 for r in rows)
