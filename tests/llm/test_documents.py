@@ -56,7 +56,7 @@ def test_packed_pieces_hold_every_token_once(spark, tokenizer):
         assert np.frombuffer(b"".join(own["ids"]), "<u2").tolist() == ids and (own["doc_tokens"] == len(ids)).all()
         assert own["start"].tolist() == [0, *own["length"].cumsum()[:-1]]
     assert packed["doc_id"].nunique() == len(texts)
-    assert all(zlib.crc32(b"".join(int(x).to_bytes(4, "little") for x in r.ids)) == r.ids_crc32 for r in packed.itertuples())
+    assert all(zlib.crc32(np.frombuffer(r.ids, "<u2").astype("<u4").tobytes()) == r.ids_crc32 for r in packed.itertuples())
     by_sequence = packed.sort_values("offset").groupby("sequence_id")
     assert (by_sequence["length"].cumsum() - packed["length"] == packed["offset"]).all()
     assert by_sequence["length"].sum().max() <= 4096
