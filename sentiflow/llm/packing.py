@@ -13,23 +13,26 @@ import os
 import re
 import unicodedata
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentiflow.llm import tables
+from sentiflow.llm.bytewords import SPACED, Texts, chunks, words
 
 SEQUENCE_TOKENS = 4096
 #: Piece lengths are planned in units of this many tokens; a piece wastes less than one unit.
 UNIT = 16
 END_ID = 2
-#: Words and other parts whose ids a task remembers.
+#: Words, and parts of words, whose ids a task remembers.
 KNOWN_WORDS = 300_000
 
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, units int, part int, place bigint"
@@ -37,50 +40,85 @@ PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, do
 
 #: What the tokenizer's own pattern never joins with its surroundings: letters with an apostrophe
 #: before them, single digits, and runs of everything else but white space.
-PARTS = re.compile(r"'?[^\W\d_]+|\d|(?:[^\w\s]|_)+")
-#: Separators that are white space to Python but not to the tokenizer.
-UNUSUAL = re.compile("[\x1c-\x1f]")
+#: The separators 1C to 1F are white space to Python alone.
+PARTS = re.compile(r"'?[^\W\d_]+|\d|(?:[^\w\s]|[_\x1c-\x1f])+")
+#: The letters by which the model knows bytes: visible Latin-1 characters stand for themselves, the
+#: other bytes are numbered from 256 on.
+VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_LETTERS = {byte: 256 + n for n, byte in enumerate(sorted({*range(256)} - VISIBLE))}
+
+
+def _normal(word: str) -> str:
+    """``word`` as the tokenizer normalizes it."""
+    # Python lower-cases a capital sigma by what follows it, the tokenizer doesn't.
+    return word.lower() if word.isascii() else unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
 
 
 class WordTokenizer:
-    """Ids of whole texts from a tokenizer that encodes words, digits and runs of signs one by one.
+    """Ids of whole texts from a tokenizer that never joins words, and encodes their parts one by one.
 
-    Texts are cut into such parts, and each distinct part is encoded once and remembered.
+    Spaced words are found for many texts at once and told apart by their hash.  What was encoded
+    once, a word or a part of one, is remembered.
     """
 
     def __init__(self, path: str):
+        # A task has one core; threads of its own would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.known: dict[str, bytes] = {}
-
-    def parts(self, text: str) -> list[str]:
-        """``text`` in parts whose ids in a row are those of the text."""
-        if "<|" in text or UNUSUAL.search(text):
-            return [text]
-        if not text.isascii():
-            text = unicodedata.normalize("NFC", text)
-        # Python lower-cases a capital sigma by what follows it, the tokenizer doesn't.
-        return PARTS.findall(text.replace("Σ", "σ").lower())
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.words: dict[int, bytes] = {}
+        self.earlier: dict[int, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def encode(self, texts: Texts) -> list[np.ndarray]:
         """The ids of each text, as numbers of type ``kind``."""
-        split = [self.parts(text) for text in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        self._learn([part for part in set().union(*split) if part not in self.known])
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), self.kind) for parts in split]
-
-    def _learn(self, new: list[str]) -> None:
-        """Remember the ids of ``new`` parts; ASCII words need no normalizing and go straight to the model."""
-        others = [part for part in new if not (part.isascii() and part.isalpha())]
+        found = words(texts, SPACED)
+        hashes, first, kind = np.unique(found.hashes, return_index=True, return_inverse=True)
+        keys = hashes.tolist()
+        # Half of what is remembered goes at a time, the half that wasn't used of late.
+        if len(self.words) > KNOWN_WORDS // 2:
+            self.words, self.earlier = {}, self.words
+        if len(self.parts) > KNOWN_WORDS:
+            self.parts.clear()
+        coded = list(map(self.words.get, keys))
+        missing = [k for k, value in enumerate(coded) if value is None]
+        for k in missing:
+            coded[k] = self.earlier.get(keys[k])
+        new = [k for k in missing if coded[k] is None]
+        data = texts.data.tobytes()
+        spelled = [data[a:b].decode() for a, b in zip(found.starts[first[new]].tolist(), found.ends[first[new]].tolist())]
+        for k, value in zip(new, self._encoded(spelled)):
+            coded[k] = value
+        self.words.update((keys[k], coded[k]) for k in missing)
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // self.kind.itemsize
+        begins, own = np.cumsum(sizes) - sizes, sizes[kind]
+        ends = np.concatenate([[0], np.cumsum(own)])
+        ids = np.frombuffer(b"".join(coded), self.kind)[np.arange(ends[-1]) + np.repeat(begins[kind] - ends[:-1], own)]
+        result = np.split(ids, ends[found.bounds[1:-1]])
+        if b"<|" in data:
+            # Names of special tokens are the only strings whose case matters.
+            for k, (begin, end) in enumerate(zip(texts.bounds[:-1], texts.bounds[1:])):
+                if b"<|" in data[begin:end]:
+                    result[k] = np.array(self.tokenizer.encode(data[begin:end].decode(), add_special_tokens=False).ids, self.kind)
+        return result
+
+    def _encoded(self, new: list[str]) -> list[bytes]:
+        """The ids of ``new`` words, put together from those of their parts."""
+        split = [[word] if word.isalpha() else PARTS.findall(word) for word in map(_normal, new)]
+        unknown = [part for part in set(chain.from_iterable(split)) if part not in self.parts]
+        # Letters alone are one piece to the tokenizer and can go straight to its model.
+        others = [part for part in unknown if not part.isalpha()]
         ids = {part: coded.ids for part, coded in zip(others, self.tokenizer.encode_batch(others, add_special_tokens=False))}
-        own = [ids[part] if part in ids else [token.id for token in self.model.tokenize(part)] for part in new]
-        data = np.fromiter(chain.from_iterable(own), self.kind).tobytes()
-        ends = np.cumsum([0, *map(len, own)]) * np.dtype(self.kind).itemsize
-        self.known.update(zip(new, map(data.__getitem__, map(slice, ends[:-1].tolist(), ends[1:].tolist()))))
+        for part in unknown:
+            if part not in ids:
+                letters = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_LETTERS)
+                ids[part] = [token.id for token in self.model.tokenize(letters)]
+            self.parts[part] = array(self.kind.char, ids[part]).tobytes()
+        known = self.parts
+        return [known[parts[0]] if len(parts) == 1 else b"".join([known[part] for part in parts]) for parts in split]
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, keep_ids: bool = False) -> DataFrame:
@@ -92,10 +130,9 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, keep_ids: bool = False) ->
     def pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, part, seen = WordTokenizer(tokenizer), TaskContext.get().partitionId(), Counter()
         for frame in frames:
-            for at in range(0, len(frame), 64):
-                some = frame.iloc[at:at + 64]
+            for texts in chunks(pa.array(frame["text"], pa.string(), from_pandas=True)):
                 rows = []
-                for doc_id, ids in zip(some["doc_id"], encoder.encode(some["text"].fillna("").tolist())):
+                for doc_id, ids in zip(frame["doc_id"].iloc[texts.rows], encoder.encode(texts)):
                     ids = np.append(ids, np.array([END_ID], ids.dtype))
                     for start in range(0, len(ids), SEQUENCE_TOKENS):
                         piece = ids[start:start + SEQUENCE_TOKENS]

@@ -7,10 +7,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sentiflow.llm import contamination, host_quality, packing, pseudonyms, warc
+from sentiflow.llm.bytewords import chunks
 
 PHRASE = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda"
 
@@ -71,7 +73,7 @@ def test_parts_have_the_ids_of_whole_texts(tokenizer):
               "<|endoftext|>", "<|", " ", "\n", "\t", "É", "ß", "...", "🙂", "LL", "'ll", "\u1100\u1161", "क्षि", "٣", "Ⅷ", "\x00", "\ufeff"]
     texts = ["".join(pick.choices(pieces, k=pick.randint(1, 12))) for _ in range(4000)]
     encoder, direct = packing.WordTokenizer(tokenizer), Tokenizer.from_file(tokenizer)
-    for text, ids in zip(texts, encoder.encode(texts)):
+    for text, ids in zip(texts, [ids for some in chunks(pa.array(texts), 4000) for ids in encoder.encode(some)]):
         assert ids.tolist() == direct.encode(text, add_special_tokens=False).ids, text
 
 
