@@ -34,8 +34,9 @@ def _least_shared(size: Column, similarity: float) -> Column:
 
 def term_sets(texts: DataFrame, order: str, terms: str) -> DataFrame:
     """Rows of ``texts`` that have terms, with ``found`` (their hashed distinct terms, rarest first), and ``set_id``."""
-    hashed = written(texts.select(order, F.array_distinct(F.transform(terms, lambda term: F.xxhash64(term))).alias("found"))
-                     .where(F.size("found") > 0), "term-sets")
+    # Rows without terms go after the write: a filter before it would work out every text's terms again.
+    hashed = written(texts.select(order, F.array_distinct(F.transform(terms, lambda term: F.xxhash64(term))).alias("found")), "term-sets").where(
+        F.size("found") > 0)
     least = hashed.count() // FREQUENT_SHARE
     # A text holds a limited number of terms, and each of these is in one of a thousand texts: a bounded table.
     frequent = hashed.select(F.explode("found").alias("term")).groupBy("term").agg(F.count("*").alias("n")).where(F.col("n") > max(least, 1))

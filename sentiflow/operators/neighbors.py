@@ -22,10 +22,12 @@ from sentiflow.operators.reports import arrival_positions
 from sentiflow.session import written
 
 #: Rows packed into one block, and rows whose vectors a task opens at once.
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 2048
 CHUNK_ROWS = 1024
 #: Block lengths looked at to find the blocks within reach.
 MOST_STARTS = 1000
+#: Tasks into which pairs of blocks are dealt at most.
+MOST_TASKS = 20_000
 #: Squared distances are compared after rounding to this many decimal places.
 TIE_DECIMALS = 6
 
@@ -110,8 +112,9 @@ def _met(queries: DataFrame, neighbors: DataFrame, reach) -> DataFrame:
     starts = [row.least for row in neighbors.where(F.col("block") % step == 0).orderBy("least").select("least").collect()]
     within = F.size(F.filter(F.array(*map(F.lit, starts)).cast("array<double>"), lambda start: start <= reach))
     last = F.least(within * step, F.lit(count))
-    return (q.withColumn("block", F.explode(F.when(last > 0, F.sequence(F.lit(0), last - 1)))).join(n, "block")
-            .drop("block", "least", "most"))
+    met = q.withColumn("block", F.explode(F.when(last > 0, F.sequence(F.lit(0), last - 1)))).join(n, "block").drop("block", "least", "most")
+    # Two blocks are little data but much work, so each pair is a task of its own.
+    return met.repartition(max(1, min(queries.count() * count, MOST_TASKS)))
 
 
 def _width(df: DataFrame, vec_col: str) -> int:

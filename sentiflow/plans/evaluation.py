@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.functions.ratings import period_start
-from sentiflow.operators import features, metrics, models, sampling
+from sentiflow.operators import features, metrics, models, prepare, sampling
 from sentiflow.plans.training import FOLDS, TrainingRun, label_name, training_run
 from sentiflow.session import run_folder, written
 
@@ -28,13 +28,12 @@ def suspect_labels(spark: SparkSession, root: str) -> DataFrame:
     """
     run = training_run(spark, root)
     own = F.coalesce(F.get(models.probabilities(), F.col("label_index").cast("int")), F.lit(0.0))
-    predicted = None
+    parts = []
     for fold in range(1, FOLDS + 1):
         model = run.fit_on(run.counts.where(F.col("fold") != fold))
-        part = model.transform(run.counts.where(F.col("fold") == fold)).select(
-            "record_seq", "label", "fold", label_name(run.labels).alias("prediction"), own.alias("label_probability"))
-        predicted = part if predicted is None else predicted.unionByName(part)
-    return predicted.withColumn("suspect", F.col("prediction") != F.col("label"))
+        parts.append(model.transform(run.counts.where(F.col("fold") == fold)).select(
+            "record_seq", "label", "fold", label_name(run.labels).alias("prediction"), own.alias("label_probability")))
+    return prepare.union_all(*parts).withColumn("suspect", F.col("prediction") != F.col("label"))
 
 
 def accuracy_over_time(spark: SparkSession, root: str, cutoff: datetime = CUTOFF) -> DataFrame:

@@ -36,12 +36,12 @@ def unseen_live_terms(spark: SparkSession, root: str) -> DataFrame:
     parsed = messages.parse_review_messages(review_messages(spark, root)).select(
         timestamp_to_utc("msg_time").cast("date").alias("day"), "reviewText")
     live = textflow.body_words(parsed, stop_words).select("day", "bigrams")
-    per_term = live.select("day", F.explode("bigrams").alias("term")).groupBy("day", "term").agg(
+    per_term = live.select("day", F.explode_outer("bigrams").alias("term")).groupBy("day", "term").agg(
         F.count("*").alias("n"))
     training = textflow.training_tokens(review_records(spark, root).select("record_seq", "reviewText", "summary"), stop_words,
                                         load_table(spark, root, "lemmas"))
     known = training.select(F.explode(text.ngrams("lemmatized", 2)).alias("term")).distinct().withColumn("known", F.lit(True))
-    counted = per_term.join(known.hint("merge"), "term", "left").groupBy("day").agg(
+    counted = per_term.where("term is not null").join(known.hint("merge"), "term", "left").groupBy("day").agg(
         F.sum("n").alias("terms"), F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("n"))), F.lit(0)).alias("unseen_terms"))
     days = parsed.groupBy("day").agg(F.count("*").alias("messages")).join(counted, "day", "left")
     terms, unseen = F.coalesce("terms", F.lit(0)), F.coalesce("unseen_terms", F.lit(0))

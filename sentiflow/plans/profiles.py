@@ -1,15 +1,17 @@
-"""Profiles of the raw review file: who writes the reviews and how ratings are spread.
+"""Profiles of the raw review file: who writes the reviews, how ratings are spread, what the classes look like.
 
-Both are single aggregations combined map-side, so a reviewer or rating
+The counts are aggregations combined map-side, so a reviewer or rating
 value holding a large share of the rows costs one partial row per task.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.functions.ratings import epoch_to_utc, period_start, rating_label, rating_to_int
+from sentiflow.functions.ratings import NEGATIVE, NEUTRAL, POSITIVE, epoch_to_utc, period_start, rating_label, rating_to_int
+from sentiflow.operators import features, prepare, reports, sampling
 from sentiflow.sources.tables import review_records
 
 _LABELS = [("positive", "Positive"), ("neutral", "Neutral"), ("negative", "Negative"), ("unknown", "Unknown")]
@@ -78,3 +80,30 @@ SELECT CAST(date_trunc('month', make_timestamp(unixReviewTime * 1000000)) AS DAT
        count(*) FILTER (WHERE label = 'Negative') AS negative, count(*) FILTER (WHERE label = 'Unknown') AS unknown
 FROM r GROUP BY 1, 2
 """
+
+
+def class_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Per class of the labeled reviews: its training index, rows and share, to see how unbalanced they are."""
+    labeled = features.labeled(review_records(spark, root).select("overall"))
+    indexed = StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="frequencyDesc").fit(labeled).transform(labeled)
+    total = reports.row_count(labeled).scalar()
+    return prepare.label_mapping(indexed).join(prepare.class_distribution(indexed), "label").select(
+        "label", "label_index", F.col("count").alias("reviews"), (F.col("count") / total).alias("share"))
+
+
+CLASS_OVERVIEW_SQL = """
+WITH l AS (SELECT CASE WHEN CAST(trunc(overall) AS INTEGER) = 3 THEN 'Neutral'
+                       WHEN CAST(trunc(overall) AS INTEGER) > 3 THEN 'Positive' ELSE 'Negative' END AS label
+           FROM review_records WHERE overall IS NOT NULL)
+SELECT label, CAST(row_number() OVER (ORDER BY count(*) DESC, label) - 1 AS DOUBLE) AS label_index, count(*) AS reviews,
+       count(*) / sum(count(*)) OVER () AS share
+FROM l GROUP BY label
+"""
+
+
+def class_samples(spark: SparkSession, root: str, per_class: int = 20, seed: int = 42) -> DataFrame:
+    """Up to ``per_class`` reviews of each class with body and summary, drawn at random, to read before training."""
+    labeled = features.labeled(prepare.fill_missing_text(review_records(spark, root)))
+    rows = prepare.training_columns(labeled, ["record_seq", "label", "overall", "reviewText", "summary"])
+    return prepare.union_all(*(sampling.shuffle_rows(prepare.class_slice(rows, label), seed, ["record_seq"]).limit(per_class)
+                               for label in (POSITIVE, NEUTRAL, NEGATIVE)))

@@ -54,7 +54,7 @@ def test_a_new_model_is_deployed_only_if_it_does_better(spark, tmp_path):
     old, new = labeled_reviews(200), labeled_reviews(200, first=1000)
     for row in new:  # What the words mean has changed since.
         row.update(unixReviewTime=1_390_000_000, overall={5.0: 1.0, 1.0: 5.0}.get(row["overall"], 3.0))
-    changed = write_tables(spark, tmp_path / "changed", review_records=old + new * 1)
+    changed = write_tables(spark, tmp_path / "changed", review_records=old + new)
     same = write_tables(spark, tmp_path / "same", review_records=old + [{**row, "unixReviewTime": 1_390_000_000} for row in labeled_reviews(200, first=1000)])
     cutoff = datetime(2014, 1, 1, tzinfo=timezone.utc)
     for folder, winner in ((changed, "candidate"), (same, "current")):

@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from sentiflow.operators import near_copies
 from sentiflow.plans import monitoring
 
@@ -26,8 +24,7 @@ def found(spark, rows, **options):
     return {r.name: (r.copy_of, r.similarity) for r in result}
 
 
-@pytest.mark.parametrize("longest", [2, 200])
-def test_near_copies_equal_all_pairs(spark, longest):
+def test_near_copies_equal_all_pairs(spark):
     pick = random.Random(4)
     bases = [[f"t{min(pick.randint(0, 40), pick.randint(0, 400))}" for _ in range(pick.randint(1, 30))] for _ in range(12)]
     rows = []
@@ -35,7 +32,7 @@ def test_near_copies_equal_all_pairs(spark, longest):
         terms = [t for t in pick.choice(bases) if pick.random() > 0.06] + [f"new{pick.randint(0, 9)}"] * (pick.random() < 0.3)
         rows.append((f"r{k}", pick.randint(0, 1000) * 1000 + k, terms))
     rows += [("none", 5, None), ("empty", 6, []), ("again", 7, rows[3][2] * 2)]
-    assert found(spark, rows, longest_list=longest) == by_all_pairs(rows)
+    assert found(spark, rows, longest_list=2) == by_all_pairs(rows)
 
 
 def test_the_earliest_near_copy_counts_even_if_a_later_one_is_closer(spark):

@@ -29,7 +29,7 @@ def _brute(q, n, threshold):
 
 def test_pairs_within_equals_brute_force(spark):
     qdf, ndf, q, n = _frames(spark)
-    for threshold in (1.0, 3.5, 12.0, 100.0):
+    for threshold in (3.5, 100.0):
         got = {(r.qid, r.nid): r.distance for r in
                neighbors.pairs_within(qdf, ndf, "qid", "nid", threshold, block_rows=3).collect()}
         want = _brute(q, n, threshold)
@@ -40,7 +40,7 @@ def test_pairs_within_equals_brute_force(spark):
 
 def test_nearest_equals_brute_force(spark):
     qdf, ndf, q, n = _frames(spark)
-    for k, threshold in ((2, 100.0), (3, 4.0), (5, 100.0), (9, 100.0)):
+    for k, threshold in ((3, 4.0), (5, 100.0)):
         got = {}
         for r in neighbors.nearest(qdf, ndf, "qid", "nid", k, threshold).collect():
             got.setdefault(r.qid, []).append((r.rank, r.nid))

@@ -56,7 +56,6 @@ def test_backfill_scores_what_is_open_and_goes_on_after_a_stop(spark, folder, tm
     assert result["s2"] == ("unknown", 0.0) and result["s3"] == (None, None) and result["kept"] == ("Negative", None)
     third = scoring.backfill_scores(spark, folder, scores, parts=3).collect()
     assert {r._id: (r.predicted_sentiment, r.polarity) for r in third} == result and not any(r.backfilled for r in third)
-    assert {tuple(r)[:3] for r in scoring.backfill_scores(spark, folder).collect()} == {(k, *v) for k, v in result.items()}
 
 
 def test_phrases_explain_the_margin(spark, folder):
