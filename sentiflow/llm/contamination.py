@@ -9,7 +9,7 @@ word agrees with, until all words agree.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,24 +30,38 @@ INDEX_SCHEMA = ("doc_ids array<bigint>, word_bounds array<int>, terms array<bigi
 RESULT_SCHEMA = ("doc_id bigint, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, "
                  "contaminated boolean, item_ids array<string>")
 
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-def build_index(docs: DataFrame) -> DataFrame:
-    """The positional index of ``docs`` (doc_id, text), one row a segment; documents without words are listed too."""
 
-    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0)
-            for texts in chunks(batch.column(1), SEGMENT_BYTES):
-                found = words(texts, ALPHANUMERIC)
-                order = np.argsort(found.hashes, kind="stable").astype(np.int32)
-                terms, first = np.unique(found.hashes[order], return_index=True)
-                lists = [found.bounds, terms.view(np.int64), np.append(first, len(order)), order, [], [], []]
-                types = [pa.int32(), pa.int64(), *[pa.int32()] * 4, pa.string()]
-                columns = [pa.array([ids[texts.rows].to_pylist()], pa.list_(pa.int64()))]
-                columns += [pa.ListArray.from_arrays([0, len(x)], pa.array(x, t)) for x, t in zip(lists, types)]
-                yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in INDEX_SCHEMA.split(", ")])
+def _chained(*steps: Step) -> Step:
+    """Several steps as one, which hand each other a batch at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step in steps:
+            batches = step(batches)
+        return batches
+
+    return run
+
+
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Index rows (doc_id, text), one segment a batch."""
+    for batch in batches:
+        ids = batch.column(0)
+        for texts in chunks(batch.column(1), SEGMENT_BYTES):
+            found = words(texts, ALPHANUMERIC)
+            order = np.argsort(found.hashes, kind="stable").astype(np.int32)
+            terms, first = np.unique(found.hashes[order], return_index=True)
+            lists = [found.bounds, terms.view(np.int64), np.append(first, len(order)), order, [], [], []]
+            types = [pa.int32(), pa.int64(), *[pa.int32()] * 4, pa.string()]
+            columns = [pa.array([ids[texts.rows].to_pylist()], pa.list_(pa.int64()))]
+            columns += [pa.ListArray.from_arrays([0, len(x)], pa.array(x, t)) for x, t in zip(lists, types)]
+            yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in INDEX_SCHEMA.split(", ")])
 
-    return docs.select("doc_id", "text").mapInArrow(segments, INDEX_SCHEMA)
+
+def build_index(docs: DataFrame) -> DataFrame:
+    """The positional index of ``docs`` (doc_id, text), one row a segment; documents without words are listed too."""
+    return docs.select("doc_id", "text").mapInArrow(_segments, INDEX_SCHEMA)
 
 
 class Segment:
@@ -90,11 +104,8 @@ class Segment:
         return np.clip(begins, low, high - len(first))[inside]
 
 
-def find_items(index: DataFrame, items: list[tuple[str, str]], window: int = WINDOW_WORDS, slack: int = 0) -> DataFrame:
-    """Add to each segment the places of every ``window``-word passage of ``items`` (id, text).
-
-    An item with fewer words, but not none, is one passage.
-    """
+def _search(items: list[tuple[str, str]], window: int, slack: int = 0) -> Step:
+    """The step that adds to each segment the places of every ``window``-word passage of ``items``."""
     found = words(next(chunks(pa.array([text for _, text in items]), 1 << 62)), ALPHANUMERIC)
     ids, hashes, bounds = [item for item, _ in items], found.hashes, found.bounds
 
@@ -115,32 +126,41 @@ def find_items(index: DataFrame, items: list[tuple[str, str]], window: int = WIN
                     column[name] = pa.concat_arrays([column[name], pa.array(values, column[name].type)])
                 yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(x)], x) for x in column.values()], list(column))
 
-    return index.mapInArrow(search, INDEX_SCHEMA)
+    return search
+
+
+def find_items(index: DataFrame, items: list[tuple[str, str]], window: int = WINDOW_WORDS, slack: int = 0) -> DataFrame:
+    """Add to each segment the places of every ``window``-word passage of ``items`` (id, text).
+
+    An item with fewer words, but not none, is one passage.
+    """
+    return index.mapInArrow(_search(items, window, slack), INDEX_SCHEMA)
+
+
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of searched segments, with what was found in them."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            segment = Segment(batch, row)
+            bounds = segment.word_bounds
+            starts, stops = (segment.column[x].to_numpy() for x in ("hit_from", "hit_to"))
+            edges = np.bincount(starts, minlength=bounds[-1] + 1) - np.bincount(stops, minlength=bounds[-1] + 1)
+            covered = np.concatenate([[0], np.cumsum(np.cumsum(edges)[:-1] > 0)])
+            items: dict[int, set[str]] = {}
+            for document, item in zip((np.searchsorted(bounds, starts, "right") - 1).tolist(), segment.column["hit_item"].to_pylist()):
+                items.setdefault(document, set()).add(item)
+            named = [sorted(items.get(k, ())) for k in range(len(bounds) - 1)]
+            hit = covered[bounds[1:]] - covered[bounds[:-1]]
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": segment.column["doc_ids"], "n_words": np.diff(bounds).astype(np.int64), "n_hit": hit,
+                "n_items": pa.array([len(x) for x in named], pa.int64()),
+                "items_sha256": [hashlib.sha256(",".join(x).encode()).hexdigest() for x in named],
+                "contaminated": hit > 0, "item_ids": pa.array(named, pa.list_(pa.string()))})
 
 
 def summarise(index: DataFrame) -> DataFrame:
     """Per document: its words, the words inside a found passage, and the items found."""
-
-    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                segment = Segment(batch, row)
-                bounds = segment.word_bounds
-                starts, stops = (segment.column[x].to_numpy() for x in ("hit_from", "hit_to"))
-                edges = np.bincount(starts, minlength=bounds[-1] + 1) - np.bincount(stops, minlength=bounds[-1] + 1)
-                covered = np.concatenate([[0], np.cumsum(np.cumsum(edges)[:-1] > 0)])
-                items: dict[int, set[str]] = {}
-                for document, item in zip((np.searchsorted(bounds, starts, "right") - 1).tolist(), segment.column["hit_item"].to_pylist()):
-                    items.setdefault(document, set()).add(item)
-                named = [sorted(items.get(k, ())) for k in range(len(bounds) - 1)]
-                hit = covered[bounds[1:]] - covered[bounds[:-1]]
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": segment.column["doc_ids"], "n_words": np.diff(bounds).astype(np.int64), "n_hit": hit,
-                    "n_items": pa.array([len(x) for x in named], pa.int64()),
-                    "items_sha256": [hashlib.sha256(",".join(x).encode()).hexdigest() for x in named],
-                    "contaminated": hit > 0, "item_ids": pa.array(named, pa.list_(pa.string()))})
-
-    return index.mapInArrow(documents, RESULT_SCHEMA)
+    return index.mapInArrow(_documents, RESULT_SCHEMA)
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -150,16 +170,22 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
     ASCII.  Null or empty text has no words and no hits.  Items without an id or words are passed
     over; rows that share an id count as one item.  The items are searched for in blocks of
     ``BLOCK_BYTES``, so a test set of any size works.
+
+    A segment is indexed, searched and summed up before the next one is begun, so a task holds one
+    segment at a time, however many documents it reads.
     """
-    index = tables.written(build_index(docs), "word-index")
+    source, steps = docs.select("doc_id", "text"), [_segments]
     block: list[tuple[str, str]] = []
     size = 0
     for item, text in items.selectExpr("cast(item_id as string)", "text").dropna().distinct().toLocalIterator():
         block.append((item, text))
         size += len(text)
         if size >= BLOCK_BYTES:
-            index, block, size = find_items(index, block, window), [], 0
-    return summarise(find_items(index, block, window) if block else index)
+            source = source.mapInArrow(_chained(*steps, _search(block, window)), INDEX_SCHEMA)
+            steps, block, size = [], [], 0
+    if block:
+        steps.append(_search(block, window))
+    return source.mapInArrow(_chained(*steps, _documents), RESULT_SCHEMA)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

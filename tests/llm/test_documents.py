@@ -28,6 +28,16 @@ def test_leaked_windows_are_found(spark):
     assert all(r.items_sha256 == hashlib.sha256(",".join(r.item_ids).encode()).hexdigest() for r in found)
 
 
+def test_segments_are_searched_one_by_one_and_never_stored(spark, monkeypatch):
+    docs = spark.createDataFrame([(f"{k} {PHRASE} short item", k) for k in range(40)] + [("none", 40)], "text string, doc_id long")
+    items = spark.createDataFrame([("7", PHRASE), ("12", "short item"), ("5", "none")], "item_id string, text string")
+    monkeypatch.setattr(contamination.tables, "written", lambda df, name: pytest.fail(f"{name} was stored"))
+    whole = sorted(contamination.contamination(docs, items).collect())
+    assert [(r.n_hit, r.item_ids) for r in whole] == [(13, ["12", "7"])] * 40 + [(1, ["5"])]
+    monkeypatch.setattr(contamination, "BLOCK_BYTES", 1)
+    assert sorted(contamination.contamination(docs, items).collect()) == whole
+
+
 def test_proximity_allows_words_to_stray(spark):
     index = contamination.build_index(spark.createDataFrame([("one x two three", 1), ("one two three", 2), ("one x y z two three", 3)], "text string, doc_id long"))
     hits = contamination.summarise(contamination.find_items(index, [("a", "one two three")], slack=1)).collect()
