@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sentiflow.functions import display, ratings, text
-from sentiflow.operators import words
+from sentiflow.operators import stages, words
 
 CLEAN_CASES = [
     ("Great [sic] cable!", "great  cable", "great cable"),
@@ -122,6 +122,18 @@ def test_lemmatize_example(spark):
     assert got == {1: ["went", "ok"], 2: [], 3: []}
 
 
+def test_lemmas_are_looked_up_without_a_shuffle(spark, capsys):
+    lemmas = [("went", "go"), ("ears", "ear"), ("left", "leave"), ("left", "left"), ("gone", None), ("dot", "."), (None, "x"), ("ears", "ear")]
+    rows = [(1, ["went", "", "left", "!!", "ears", None, "new"]), (2, []), (3, None), (4, ["gone", "dot", "é"]), (5, ["ears"])]
+    df = spark.createDataFrame(rows, "k long, words array<string>").coalesce(1)
+    for table in (lemmas, []):
+        joined = words.lemmatize(df, spark.createDataFrame(table, "form string, lemma string"), key="k")
+        stage = stages.Lemmatizer(inputCol="words", outputCol="lemmatized", forms=[f for f, _ in table if f], lemmas=[x or f for f, x in table if f])
+        assert sorted(stage.transform(df).collect()) == sorted(joined.collect())
+        stage.transform(df).explain()
+        assert "Exchange" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("set_limit", [100_000, 0])
 def test_misspellings(spark, set_limit):
     known = spark.createDataFrame([("ok", "dictionary"), ("amp", "domain")], "word string, list_name string")
