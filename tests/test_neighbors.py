@@ -63,3 +63,10 @@ def test_nearest_on_reviews(spark, small_dir):
         dists = sorted((float(qv.squared_distance(nv)) ** 0.5, seq) for seq, nv in pool_rows.items())
         want = [seq for d, seq in dists if d < 100.0][:5]
         assert [seq for _, seq, _ in sorted(got.get(qid, []))] == want
+
+
+def test_blocks_are_neither_shuffled_nor_broadcast(spark, capsys):
+    qdf, ndf, *_ = _frames(spark)
+    neighbors.pairs_within(qdf, ndf, "qid", "nid", 3.5, block_rows=2).explain()
+    plan = capsys.readouterr().out
+    assert "CartesianProduct" in plan and "Exchange" not in plan
