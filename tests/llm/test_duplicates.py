@@ -126,3 +126,12 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert repeats.remove_repeats(none).collect() == []
     assert near_duplicates.group_near_duplicates(none).collect() == []
+
+
+def test_rare_shingles_are_told_by_counts_of_all_sets(spark, monkeypatch):
+    passage = invented(3, 40)
+    docs = spark.createDataFrame([(f"{passage} {invented(100 + k, 25)}", k) for k in range(40)], "text string, doc_id long")
+    sizes, count = [], near_duplicates.shingle_counts
+    monkeypatch.setattr(near_duplicates, "shingle_counts", lambda sets: sizes.append(sets.count()) or count(sets))
+    assert near_duplicates.group_near_duplicates(docs).where("kept").count() == 40
+    assert sizes == [40]
