@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from sentiflow.llm import tables
@@ -163,6 +164,45 @@ def summarise(index: DataFrame) -> DataFrame:
     return index.mapInArrow(_documents, RESULT_SCHEMA)
 
 
+def _blocks(items: DataFrame) -> Iterator[list[tuple[str, str]]]:
+    """The distinct ``items`` (item_id, text) in blocks of about ``BLOCK_BYTES``."""
+    block: list[tuple[str, str]] = []
+    size = 0
+    for item, text in items.selectExpr("cast(item_id as string)", "text").dropna().distinct().toLocalIterator():
+        block.append((item, text))
+        size += len(text)
+        if size >= BLOCK_BYTES:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
+def _passed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The step that changes nothing."""
+    return batches
+
+
+def _clean(find: Step) -> Step:
+    """The step that passes on the rows whose ``text`` holds nothing that ``find`` looks for."""
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.RecordBatch.from_arrays([pa.array(np.arange(batch.num_rows)), batch.column("text")], ["doc_id", "text"])
+            # Segments follow the order of the rows.
+            leaked = [found.column("contaminated") for found in find(iter([texts]))]
+            yield batch.filter(pc.invert(pa.concat_arrays(leaked))) if leaked else batch
+
+    return clean
+
+
+def uncontaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """The rows of ``docs`` that ``contamination`` finds clean, each judged where it is read: nothing is shuffled."""
+    for block in _blocks(items):
+        docs = docs.mapInArrow(_clean(_chained(_segments, _search(block, window), _documents)), docs.schema)
+    return docs
+
+
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Mark the words of ``docs`` (doc_id, text) that repeat ``window`` words of ``items`` (item_id, text).
 
@@ -175,15 +215,9 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
     segment at a time, however many documents it reads.
     """
     source, steps = docs.select("doc_id", "text"), [_segments]
-    block: list[tuple[str, str]] = []
-    size = 0
-    for item, text in items.selectExpr("cast(item_id as string)", "text").dropna().distinct().toLocalIterator():
-        block.append((item, text))
-        size += len(text)
-        if size >= BLOCK_BYTES:
-            source = source.mapInArrow(_chained(*steps, _search(block, window)), INDEX_SCHEMA)
-            steps, block, size = [], [], 0
-    if block:
+    for block in _blocks(items):
+        if len(steps) > 1:
+            source, steps = source.mapInArrow(_chained(*steps), INDEX_SCHEMA), [_passed]
         steps.append(_search(block, window))
     return source.mapInArrow(_chained(*steps, _documents), RESULT_SCHEMA)
 
