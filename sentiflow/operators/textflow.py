@@ -31,11 +31,18 @@ def with_words(df: DataFrame, processed_col: str = "processed_text", words_col:
 
 
 def training_tokens(records: DataFrame, stop_words: DataFrame | list[str], lemmas: DataFrame,
-                    key: str = "record_seq", output_col: str = "lemmatized") -> DataFrame:
-    """Add ``reviews`` (training text), ``words`` and the lemmatized training tokens."""
+                    key: str = "record_seq", output_col: str = "lemmatized", in_place: bool = False) -> DataFrame:
+    """Add ``reviews`` (training text), ``words`` and the lemmatized training tokens.
+
+    ``in_place`` looks lemmas up within each row, without a shuffle, if the lemma table is small.  A
+    filter on the tokens would then work them out again.
+    """
     with_text = records.withColumn("reviews", training_text("reviewText", "summary"))
     staged = with_words(processed(with_text, stop_words, "reviews"), bigrams_col=None).drop("cleaned_text", "processed_text")
-    return words.lemmatize(staged, lemmas, "words", output_col, key)
+    known = lemmas.select("form", "lemma").limit(words.LOOKUP_ROW_LIMIT + 1).collect() if in_place else []
+    if not in_place or len(known) > words.LOOKUP_ROW_LIMIT:
+        return words.lemmatize(staged, lemmas, "words", output_col, key)
+    return staged.withColumn(output_col, words.lemma_lookup([row.form for row in known], [row.lemma for row in known])("words"))
 
 
 def body_words(df: DataFrame, stop_words: DataFrame | list[str], text_col: str = "reviewText") -> DataFrame:

@@ -57,7 +57,8 @@ def complaint_terms(reviews: DataFrame, product: str, negative: str, terms: str,
     """
     flagged = reviews.select(product, F.col(negative).cast("long").alias("_bad"), F.array_distinct(terms).alias("_terms"))
     totals = flagged.groupBy(product).agg(F.sum("_bad").alias("_n1"), F.sum(1 - F.col("_bad")).alias("_n0"))
-    counts = flagged.select(product, "_bad", F.explode("_terms").alias("term")).groupBy(product, "term").agg(
+    # A plain explode drops empty lists first, which would work the terms out twice.
+    counts = flagged.select(product, "_bad", F.explode_outer("_terms").alias("term")).where("term is not null").groupBy(product, "term").agg(
         F.sum("_bad").alias("negative_reviews"), F.sum(1 - F.col("_bad")).alias("other_reviews")).where(F.col("negative_reviews") >= least)
     wide = {name: F.col(name).cast("decimal(19,0)") for name in ("negative_reviews", "other_reviews", "_n0", "_n1")}
     excess = wide["negative_reviews"] * F.greatest(wide["_n0"], F.lit(1)) - wide["other_reviews"] * wide["_n1"]
@@ -72,7 +73,7 @@ def product_complaint_terms(spark: SparkSession, root: str) -> DataFrame:
     """The words that mark each product's negative reviews; copies of a review count once."""
     records = features.labeled(review_records(spark, root).where("asin is not null")).dropDuplicates(REVIEW_FIELDS)
     tokens = textflow.training_tokens(records.select("record_seq", "asin", "label", "reviewText", "summary"), load_table(spark, root, "stop_words"),
-                                      load_table(spark, root, "lemmas"))
+                                      load_table(spark, root, "lemmas"), in_place=True)
     return complaint_terms(tokens.withColumn("negative", F.col("label") == NEGATIVE), "asin", "negative", "lemmatized")
 
 

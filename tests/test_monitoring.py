@@ -55,6 +55,12 @@ def test_copies_of_a_complaint_count_once(spark, tmp_path):
     assert [tuple(r) for r in monitoring.product_complaint_terms(spark, folder).collect()] == [("P", 1, "hums", 2, 0, 1.0)]
 
 
+def test_complaint_tokens_are_not_gathered_again(spark, small_dir, capsys):
+    monitoring.product_complaint_terms(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "posexplode" not in plan
+
+
 def test_turning_points_equal_every_cut_tried(spark):
     pick = random.Random(9)
     rows = [(pick.choice("AAAb"), date(2026, 1, pick.randint(1, 28)), pick.choice([-1, 0, 1, 1])) for _ in range(400)]
