@@ -94,9 +94,8 @@ def compare_training_recipes(spark: SparkSession, root: str) -> DataFrame:
         balanced = sampling.oversample(counts.drop("split"), "label", run.config.seed, run.config.balance, ["record_seq"], copy_col="copy")
         copies = written(sampling.assign_split(balanced, run.config.weights, run.config.seed, fields=["record_seq", "copy"]), "balanced-copies")
         idf = features.fit_idf(copies)
-        train, held = idf.transform(copies.where("split = 'train'")).persist(), copies.where("split = 'validation'")
-        fitted = PipelineModel(stages=[idf, models.classifier("logistic").fit(train)])
-        train.unpersist()
+        train, held = idf.transform(copies.where("split = 'train'")), copies.where("split = 'validation'")
+        fitted = PipelineModel(stages=[idf, models.classifier("logistic").fit(train.coalesce(spark.sparkContext.defaultParallelism))])
         rows, accuracy, f1 = _measured(run, fitted, held)
         leaked = held.join(copies.where("split = 'train'").select("record_seq").distinct(), "record_seq", "left_semi").count()
         results.append((name, "before_split", rows, leaked / rows if rows else 0.0, accuracy, f1))
