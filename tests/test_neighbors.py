@@ -5,6 +5,7 @@ import math
 from pyspark.ml.linalg import Vectors
 
 from sentiflow.operators import neighbors
+from sentiflow.plans import training
 
 
 def _frames(spark):
@@ -70,3 +71,10 @@ def test_blocks_are_neither_shuffled_nor_broadcast(spark, capsys):
     neighbors.pairs_within(qdf, ndf, "qid", "nid", 3.5, block_rows=2).explain()
     plan = capsys.readouterr().out
     assert "CartesianProduct" in plan and "Exchange" not in plan
+
+
+def test_near_pairs_are_not_shuffled_after_the_comparison(spark, small_dir, capsys):
+    pairs = training.similar_review_pairs(spark, small_dir)
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and not any(step in plan for step in ("Exchange", "HashJoin", "MergeJoin"))
