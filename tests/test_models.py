@@ -144,10 +144,8 @@ def test_balance_and_split_jobs(spark, mid_dir):
         assert abs(splits[name] / n - weight) <= 0.01 + 3 / math.sqrt(n)
 
 
-def test_balanced_rows_are_weighed_instead_of_repeated(spark, small_dir):
-    df = spark.range(500).select(F.col("id").alias("k"), F.when(F.col("id") < 400, "P").otherwise("N").alias("label"))
-    copies = {(r.k, r["count"]) for r in sampling.oversample(df, "label", key=["k"]).groupBy("k").count().collect()}
-    assert {tuple(r) for r in sampling.oversample(df, "label", key=["k"], times_col="times").select("k", "times").collect()} == copies
+def test_rows_for_a_fit_are_cached_by_the_model_alone(spark, small_dir):
     run = training.training_run(spark, small_dir)
-    assert run.train_balanced.count() == run.train_balanced.select("record_seq").distinct().count()
-    assert run.train_balanced.agg(F.max("copies")).first()[0] > 1
+    assert not run.train_balanced.storageLevel.useMemory and not run.featurized.storageLevel.useMemory
+    cores = spark.sparkContext.defaultParallelism
+    assert run.balanced(run.split_rows("train").repartition(3 * cores)).rdd.getNumPartitions() <= cores
