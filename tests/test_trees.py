@@ -23,7 +23,7 @@ def rows(spark):
 
 
 def test_a_tree_equals_that_of_spark(rows):
-    ours = trees.SparseTrees(featuresCol="tfidf", labelCol="label_index").fit(rows).transform(rows)
+    ours = models.classifier("decision_tree").fit(rows).transform(rows)
     theirs = DecisionTreeClassifier(maxDepth=5, featuresCol="tfidf", labelCol="label_index").fit(rows).transform(rows)
     pairs = zip(*([(r.name, r.prediction, *r.probability) for r in x.orderBy("name").collect()] for x in (ours, theirs)))
     assert all(a == pytest.approx(b) for a, b in pairs)
@@ -36,7 +36,7 @@ def test_rows_keep_only_the_terms_that_they_have(rows):
     assert sum(r.times for r in placed) == rows.count() > len(placed)
 
 
-@pytest.mark.parametrize("name", ["gbt"])
+@pytest.mark.parametrize("name", ["random_forest", "gbt"])
 def test_fitted_trees_are_saved_and_loaded(rows, tmp_path, name):
     model = models.classifier(name).fit(rows)
     before = [r.prediction for r in model.transform(rows).orderBy("name").collect()]
