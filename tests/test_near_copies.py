@@ -49,3 +49,18 @@ def test_stored_copies_are_found(spark, small_dir):
     rows = [(r._id, r.ingest_seq, r.bigrams) for r in words.select("_id", "ingest_seq", "bigrams").collect()]
     result = monitoring.near_copy_reviews(spark, small_dir).collect()
     assert {r._id: (r.copy_of, r.similarity) for r in result} == by_all_pairs(rows)
+
+
+def test_texts_that_only_share_rare_terms_are_not_compared_in_full(spark, monkeypatch):
+    compared, confirmed = [], near_copies._confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_copies, "_confirmed", counted)
+    pick = random.Random(8)
+    rows = [(f"r{k}", k, [f"t{n}" for n in pick.sample(range(100), 20)]) for k in range(60)]
+    rows.append(("copy", 99, rows[7][2][:-1]))
+    assert found(spark, rows) == {"copy": ("r7", 0.95)}
+    assert sum(compared) < 10
