@@ -9,6 +9,10 @@ lengths of their common prefixes.  A stack scan lists its interval tree, each in
 suffixes that share a prefix.  Inside an interval the same scan over the texts before the anchor
 tells how far which members agree to the left as well.  What results are the maximal repeats, each
 with all of its occurrences.
+
+An anchor may be crowded: a common phrase, or the edge of a passage that thousands of texts quote.  Its
+blocks are cut into bands, runs of windows that begin at about the same distance before the anchor.  All
+windows of a band hold the same stretch of text around the anchor, so only bands with an equal stretch are compared.
 """
 
 from __future__ import annotations
@@ -30,12 +34,17 @@ LEAST_BYTES = 200
 ANCHOR_BYTES = 40
 #: Bytes of one text handled at once.
 SECTION_BYTES = 2 << 20
-#: Different blocks of one anchor that are compared in one suffix array; more are compared window by window.
+#: Different blocks of one anchor that are compared in one suffix array; more are cut into bands.
 MOST_BLOCKS = 400
+#: Bands into which a block of the greatest length is cut.
+BANDS = 4
+#: Different bands around one stretch that are compared in one suffix array, which takes little time as they differ
+#: near their ends only; more are compared window by window.
+MOST_BANDS = 10_000
 
 BLOCK_SCHEMA = "doc bigint, start bigint, windows int, anchor int, key bigint, digest bigint"
-PART_SCHEMA = "key bigint, digest bigint, times bigint, anchor int, body binary, window bigint, at int"
-REPEAT_SCHEMA = "key bigint, digest bigint, repeat int, first int, last int"
+PART_SCHEMA = "key bigint, digest bigint, times bigint, shift int, stretch bigint, part bigint, anchor int, body binary"
+REPEAT_SCHEMA = "stretch bigint, part bigint, first int, last int"
 RESULT_SCHEMA = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept_text string"
 
 _CODES = mix(np.arange(256, dtype=np.uint64) + _BYTE_CODES)
@@ -128,37 +137,78 @@ def maximal_repeats(before: list[bytes], after: list[bytes], least: int) -> Iter
                 yield chosen, left, right
 
 
+def _joined(runs: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The same windows in as few runs (first, last) as possible."""
+    first, last = min(runs)
+    for begin, end in sorted(runs):
+        if begin > last + 1:
+            yield first, last
+            first = begin
+        last = max(last, end)
+    yield first, last
+
+
 def _compare(parts: DataFrame, least: int) -> DataFrame:
-    """The maximal repeats among blocks that share an anchor; each repeat lists its windows in every member."""
+    """The windows of each part (stretch, part, times, anchor, body) that occur again among parts of the same stretch."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def blocks() -> Iterator[tuple]:
+        def listed() -> Iterator[tuple]:
             for batch in batches:
                 yield from zip(*(column.to_pylist() for column in batch.columns))
 
         found: list[tuple] = []
-        for key, group in groupby(blocks(), lambda row: row[0]):
+        for stretch, group in groupby(listed(), lambda row: row[0]):
             members = list(group)
-            for _, digest, times, anchor, body in members:
-                if times > 1:
-                    found.append((key, digest, -1, 0, len(body) - least))
+            runs = [[(0, len(body) - least)] if times > 1 else [] for _, _, times, _, body in members]
             before = [body[:anchor][::-1] for *_, anchor, body in members]
             after = [body[anchor:] for *_, anchor, body in members]
-            for number, (chosen, left, right) in enumerate(maximal_repeats(before, after, least)):
-                found += [(key, members[k][1], number, members[k][3] - left, members[k][3] + right - least) for k in chosen]
+            for chosen, left, right in maximal_repeats(before, after, least):
+                for k in chosen:
+                    runs[k].append((members[k][3] - left, members[k][3] + right - least))
+            found += [(stretch, member[1], *run) for member, own in zip(members, runs) if own for run in _joined(own)]
             if len(found) > 50_000:
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found), types)], names)
                 found = []
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found), types)], names)
 
-    names, types = [x.split()[0] for x in REPEAT_SCHEMA.split(", ")], [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
-    return (parts.select("key", "digest", "times", "anchor", "body").repartition("key").sortWithinPartitions("key")
+    names, types = [x.split()[0] for x in REPEAT_SCHEMA.split(", ")], [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+    return (parts.select("stretch", "part", "times", "anchor", "body").repartition("stretch").sortWithinPartitions("stretch")
             .mapInArrow(rows, REPEAT_SCHEMA))
 
 
+def _compare_windows(parts: DataFrame, least: int) -> DataFrame:
+    """As ``_compare``, by a digest of each window, so that parts of one stretch needn't meet in one task."""
+    windows = parts.select("stretch", "part", "times", "body", F.explode(F.sequence(F.lit(0), F.length("body") - least)).alias("at")).select(
+        "stretch", "part", "times", "at", F.xxhash64(F.substring("body", F.col("at") + 1, F.lit(least))).alias("window"))
+    again = windows.groupBy("stretch", "window").agg(F.sum("times").alias("total")).where("total > 1").drop("total")
+    return tables.join_hot(windows, again, ["stretch", "window"]).select("stretch", "part", F.col("at").alias("first"), F.col("at").alias("last"))
+
+
+def _digest(*values: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(b"".join(values), digest_size=8).digest(), "little", signed=True)
+
+
 def _cut(texts: DataFrame, least: int) -> DataFrame:
-    """Cut the listed blocks (cuts) out of each text; blocks of a crowded anchor are cut into single windows."""
+    """Cut the listed blocks (cuts) out of each text, those of a crowded anchor in bands.
+
+    ``shift`` is a part's place in its block.  Equal windows around an anchor lie in parts of the same ``stretch``.
+    """
+    width = (least - ANCHOR_BYTES) // BANDS + 1
+
+    def parts(data: bytes, cut: dict) -> Iterator[tuple]:
+        start, size, anchor, head = cut["start"], cut["windows"], cut["anchor"], (cut["key"], cut["digest"], cut["times"])
+        if cut["blocks"] <= MOST_BLOCKS:
+            yield (*head, 0, cut["key"], cut["digest"], anchor, data[start:start + size + least - 1])
+            return
+        # A window that begins so many bytes before the anchor belongs to the band of that number.
+        for band in range((anchor - size + 1) // width, anchor // width + 1):
+            first, last = max(anchor - (band + 1) * width + 1, 0), min(anchor - band * width, size - 1)
+            begin = start + anchor - band * width
+            stretch = data[begin:begin + least - width + 1]
+            body = data[start + first:start + last + least]
+            place = b"%d %d " % (cut["key"], band)
+            yield *head, first, _digest(place, stretch), _digest(b"%d " % (anchor - first), body), anchor - first, body
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,18 +216,12 @@ def _cut(texts: DataFrame, least: int) -> DataFrame:
             for text, cuts in zip(batch.column(0), batch.column(1)):
                 data = text.as_buffer().to_pybytes()
                 for cut in cuts.as_py():
-                    start, size, head = cut["start"], cut["windows"], (cut["key"], cut["digest"], cut["times"])
-                    if cut["blocks"] <= MOST_BLOCKS:
-                        found.append((*head, cut["anchor"], data[start:start + size + least - 1], None, None))
-                        continue
-                    for at in range(size):
-                        window = hashlib.blake2b(data[start + at:start + at + least], digest_size=8).digest()
-                        found.append((*head, None, None, int.from_bytes(window, "little", signed=True), at))
+                    found += parts(data, cut)
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found), types)], names)
 
     names = [x.split()[0] for x in PART_SCHEMA.split(", ")]
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.int32()]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
     return texts.select("text", "cuts").mapInArrow(rows, PART_SCHEMA)
 
 
@@ -226,12 +270,17 @@ def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
     cuts = (tables.join_hot(different, crowds, ["key"])
             .groupBy("one.doc").agg(F.collect_list(F.struct("key", "digest", "times", "blocks", "one.start", "one.windows", "one.anchor")).alias("cuts")))
     parts = tables.written(_cut(keyed.join(cuts, "doc").select(F.encode("text", "UTF-8").alias("text"), "cuts"), least), "block-texts")
-    windows = parts.where("window is not null")
-    again = windows.groupBy("key", "window").agg(F.sum("times").alias("total")).where("total > 1")
-    by_window = tables.join_hot(windows, again, ["key", "window"]).select(
-        "key", "digest", F.lit(-1).alias("repeat"), F.col("at").alias("first"), F.col("at").alias("last"))
-    repeats = _compare(parts.where("body is not null"), least).unionByName(by_window)
-    of_block = repeats.groupBy("key", "digest").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    whole = F.col("stretch") == F.col("key")
+    bands = tables.written(parts.where(~whole).groupBy("stretch", "part").agg(
+        F.sum("times").alias("times"), F.first("anchor").alias("anchor"), F.first("body").alias("body")), "block-bands")
+    crowded = bands.groupBy("stretch").agg(F.count("*").alias("bands"))
+    bands = tables.join_hot(bands, crowded, ["stretch"])
+    few = parts.where(whole).select("stretch", "part", "times", "anchor", "body").unionByName(bands.where(F.col("bands") <= MOST_BANDS).drop("bands"))
+    repeats = _compare(few, least).unionByName(_compare_windows(bands.where(F.col("bands") > MOST_BANDS), least))
+    of_part = repeats.groupBy("stretch", "part").agg(F.collect_list(F.struct("first", "last")).alias("found"))
+    of_block = (tables.join_hot(parts.select("key", "digest", "shift", "stretch", "part"), of_part, ["stretch", "part"])
+                .groupBy("key", "digest").agg(F.flatten(F.collect_list(F.transform("found", lambda run: F.struct(
+                    (F.col("shift") + run["first"]).alias("first"), (F.col("shift") + run["last"]).alias("last"))))).alias("runs")))
     placed = (tables.join_hot(mixed, of_block, ["key", "digest"])
               .select("doc", "start", F.explode("runs").alias("run"))
               .select("doc", (F.col("start") + F.col("run.first")).alias("first"), (F.col("start") + F.col("run.last")).alias("last")))

@@ -50,6 +50,26 @@ def test_removed_bytes_are_those_of_repeated_strings(spark, texts, monkeypatch):
     assert sorted(tuple(r)[:5] for r in repeats.remove_repeats(docs).collect()) == sorted(expected)
 
 
+def test_blocks_of_a_crowded_anchor_are_cut_into_few_parts(spark, monkeypatch):
+    passage, sizes, written = invented(6, 60), {}, repeats.tables.written
+
+    def counted(df, name):
+        result = written(df, name)
+        sizes[name] = result.count()
+        return result
+
+    rows = [(f"{invented(100 + k, 30)} {passage} {invented(200 + k, 30)}", k, 0, 0) for k in range(20)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    whole = sorted(repeats.remove_repeats(docs).collect())
+    assert all(row.n_removed >= len(passage) for row in whole)
+    monkeypatch.setattr(repeats.tables, "written", counted)
+    monkeypatch.setattr(repeats, "MOST_BLOCKS", 5)
+    assert sorted(repeats.remove_repeats(docs).collect()) == whole
+    assert 0 < sizes["block-texts"] <= 5 * sizes["shared-blocks"]
+    monkeypatch.setattr(repeats, "MOST_BANDS", 1)
+    assert sorted(repeats.remove_repeats(docs).collect()) == whole
+
+
 def test_maximal_repeats_list_all_members():
     before = [b"ab", b"ab", b"xb"]
     after = [b"12345", b"12349", b"12345"]
